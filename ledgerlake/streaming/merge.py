@@ -1,0 +1,79 @@
+"""Keyed upserts into Parquet tables from micro-batches.
+
+Parquet has no MERGE, so a keyed table is stored partitioned by a hash bucket
+of its key. A micro-batch rewrites only the buckets its keys fall in: the
+current rows of those buckets and the batch's rows are reduced to one winner per
+key (a max over the ordering columns, which is idempotent), written to a
+staging folder named by the batch id, and then swapped in by dynamic partition
+overwrite. A batch replayed after a failure finds its complete staging folder
+and only repeats the swap, so no bucket is ever lost or counted twice.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from ledgerlake.streaming.ingest import path_exists
+
+BUCKET = "_bucket"
+
+
+@dataclass
+class KeyedTable:
+    """A Parquet table at ``path`` holding one row per ``key``; the greatest ``order`` row wins."""
+
+    path: str
+    key: list[str]
+    order: list[str]
+    buckets: int = 64
+
+    def columns(self) -> list[str]:
+        return self.key + [c for c in self.order if c not in self.key]
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        if not path_exists(spark, self.path):
+            return None
+        return spark.read.parquet(self.path)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        rest = [c for c in self.order if c not in self.key]
+        best = F.max(F.struct(*rest)).alias("_w")
+        return rows.groupBy(*self.key, BUCKET).agg(best).select(
+            *self.key, *[F.col(f"_w.{c}").alias(c) for c in rest], BUCKET)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+
+    def merge(self, spark: SparkSession, rows: DataFrame, staging: str,
+              track: list | None = None) -> DataFrame | None:
+        """Upsert ``rows``; with ``track`` (column expressions), also return the distinct tracked
+        values of the batch's rows before and after the upsert.
+
+        The tracked values are written next to the staging folder before the swap,
+        so a replayed batch returns the same values.
+        """
+        touched = f"{staging}_touched"
+        if not path_exists(spark, f"{staging}/_SUCCESS"):
+            incoming = self.latest(self.with_bucket(rows.select(*self.columns())))
+            buckets = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            if not buckets:
+                return None
+            current = self.read(spark)
+            merged = incoming
+            before = None
+            if current is not None:
+                existing = current.where(F.col(BUCKET).isin(buckets))
+                before = existing.join(incoming.select(*self.key), self.key, "left_semi")
+                merged = self.latest(existing.unionByName(incoming))
+            if track:
+                values = incoming.select(*track)
+                if before is not None:
+                    values = values.unionByName(before.select(*track))
+                values.distinct().write.mode("overwrite").parquet(touched)
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        staged = spark.read.parquet(staging)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
+        return spark.read.parquet(touched) if track else None
