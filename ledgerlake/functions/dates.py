@@ -38,19 +38,18 @@ def parse_origination_date(col: Column, formats: tuple[str, ...] = ORIGINATION_D
     return F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
 
 
-_SPACE_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-
-
-def gateway_timestamp_shape_ok(text: Column) -> Column:
-    return text.rlike(_SPACE_FORM) | text.rlike(_ISO_FORM)
-
-
 def parse_gateway_timestamp(col: Column) -> Column:
-    """Parse 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ssZ' as a UTC instant; null if not a real one."""
+    """Parse 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ssZ' as a UTC instant; null if not a real one.
+
+    The length picks the form and the strict fixed-width parser checks the rest,
+    which is much cheaper per row than matching a pattern first.
+    """
     text = F.trim(col)
-    normal = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-    return F.when(gateway_timestamp_shape_ok(text), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss")))
+    n = F.length(text)
+    return (
+        F.when(n == 19, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+        .when(n == 20, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
+    )
 
 
 def year_month(d: Column) -> Column:

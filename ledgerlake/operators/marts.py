@@ -14,7 +14,7 @@ from ledgerlake.functions.dates import date_key, year_month
 from ledgerlake.functions.money import MONEY, convert_to_usd, money_sum
 from ledgerlake.functions.text import borrower_key
 from ledgerlake.operators.fx import usd_daily_rates
-from ledgerlake.operators.payments import max_date, payment_rate_calendar
+from ledgerlake.operators.payments import attach_as_of_rate
 from ledgerlake.sources.tables import bounded_broadcast
 
 LOOKUP_BROADCAST_ROWS = 100_000
@@ -86,10 +86,8 @@ def dim_date(loans: DataFrame, payments: DataFrame, fx_silver: DataFrame) -> Dat
 
 def fct_new_loans(loans: DataFrame, lookup: DataFrame, fx_silver: DataFrame) -> DataFrame:
     """Loans with keys, terms and principal in local currency and in USD at the as-of rate."""
-    cal = payment_rate_calendar(fx_silver, max_date(loans, "origination_date")).select(
-        "currency", F.col("calendar_date").alias("origination_date"), "rate_date", "usd_rate")
     regions = _lookup(lookup.select("currency", "region"))
-    rows = loans.join(cal, ["currency", "origination_date"], "left").join(regions, "currency", "left")
+    rows = attach_as_of_rate(loans, "origination_date", fx_silver).join(regions, "currency", "left")
     return rows.select(
         "loan_id", "origination_date", date_key(F.col("origination_date")).alias("date_key"),
         borrower_key(F.col("first_name"), F.col("last_name"), F.col("dob")).alias("borrower_key"),

@@ -9,15 +9,12 @@ aggregate, so re-deliveries are reduced on the map side before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlake.functions.dates import file_name_date, parse_gateway_timestamp, year_month
 from ledgerlake.functions.money import MONEY, convert_to_usd, money_sum
-from ledgerlake.operators.fx import rate_calendar, usd_daily_rates
+from ledgerlake.operators.fx import usd_daily_rates
 from ledgerlake.schemas import PAYMENT_CSV_COLUMNS, PAYMENT_SILVER_COLUMNS, PAYMENT_STATUSES
-from ledgerlake.sources.tables import bounded_broadcast
 
 KEY = ["transaction_id", "loan_reference_id"]
 # The largest rate calendar (currencies x days) that is broadcast to the payments.
@@ -144,31 +141,48 @@ def payment_amount_classes(attached: DataFrame) -> DataFrame:
                            ratio.alias("ratio"), cls.alias("amount_class"))
 
 
-def payment_rate_calendar(fx_silver: DataFrame, end_date: dt.date | None) -> DataFrame:
-    """USD rate calendar (all quoted currencies) up to ``end_date``, broadcast when within its bound."""
-    if end_date is None:
-        return usd_daily_rates(fx_silver).limit(0).select(
-            "currency", F.col("rate_date").alias("calendar_date"), "rate_date", "usd_rate")
-    cal = rate_calendar(usd_daily_rates(fx_silver), end_date).select("currency", "calendar_date", "rate_date",
-                                                                      "usd_rate")
-    return bounded_broadcast(cal, CALENDAR_BROADCAST_ROWS)
+# The largest number of currencies whose last known rate is broadcast.
+LAST_RATE_BROADCAST_ROWS = 100_000
 
 
-def max_date(df: DataFrame, col: str) -> dt.date | None:
-    """The greatest value of a date column (one scalar to the driver)."""
-    return df.agg(F.max(col)).first()[0]
+def attach_as_of_rate(df: DataFrame, date_col: str, fx_silver: DataFrame) -> DataFrame:
+    """Add rate_date and usd_rate: the latest daily USD rate of the row's currency on or before ``date_col``.
 
+    Days inside a currency's quoted span come from a calendar of carried-forward
+    rates (currency x day, bounded by the calendar, not by the data); days after
+    its last quote take the last rate. Both are equi-joins against small sides
+    that are broadcast after a size check, so the fact side is never shuffled
+    for the lookup and no hot currency lands in one task.
+    """
+    daily = usd_daily_rates(fx_silver)
+    nxt = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    spans = daily.withColumn("_next", nxt)
+    cal = spans.select(
+        "currency",
+        F.explode(F.sequence("rate_date", F.coalesce(F.date_sub("_next", 1), F.col("rate_date")))).alias(date_col),
+        F.col("rate_date").alias("_cal_date"), F.col("usd_rate").alias("_cal_rate"))
+    last = spans.where(F.col("_next").isNull()).select(
+        "currency", F.col("rate_date").alias("_last_date"), F.col("usd_rate").alias("_last_rate"))
+    # One small job over the daily rates sizes both sides before they are broadcast.
+    sizes = spans.agg(
+        F.sum(F.datediff(F.coalesce(F.date_sub("_next", 1), F.col("rate_date")), F.col("rate_date")) + 1),
+        F.count_if(F.col("_next").isNull()),
+    ).first()
+    cal_rows, last_rows = (sizes[0] or 0), (sizes[1] or 0)
+    if cal_rows <= CALENDAR_BROADCAST_ROWS:
+        cal = F.broadcast(cal)
+    if last_rows <= LAST_RATE_BROADCAST_ROWS:
+        last = F.broadcast(last)
+    joined = df.join(cal, ["currency", date_col], "left").join(last, "currency", "left")
+    after = F.col(date_col) > F.col("_last_date")
+    return joined.withColumn("rate_date", F.coalesce("_cal_date", F.when(after, F.col("_last_date")))) \
+        .withColumn("usd_rate", F.coalesce("_cal_rate", F.when(after, F.col("_last_rate")))) \
+        .drop("_cal_date", "_cal_rate", "_last_date", "_last_rate")
 
-def payments_currency_adjusted(payments: DataFrame, fx_silver: DataFrame) -> DataFrame:
-    """Every payment restated in USD at the latest daily rate on or before its payment date.
 
-    The as-of join is an equi-join against a calendar of carried-forward daily
-    rates (currency x day), which avoids a range join and is not skewed by a
-    currency that holds most payments.
-    """
-    cal = payment_rate_calendar(fx_silver, max_date(payments, "payment_date"))
-    joined = payments.join(
-        cal.withColumnRenamed("calendar_date", "payment_date"), ["currency", "payment_date"], "left")
+def payments_currency_adjusted(payments: DataFrame, fx_silver: DataFrame) -> DataFrame:
+    """Every payment restated in USD at the latest daily rate on or before its payment date."""
+    joined = attach_as_of_rate(payments, "payment_date", fx_silver)
     return joined.select(
         "transaction_id", "loan_reference_id", "payment_date", "currency", "amount", "status", "payment_channel",
         "rate_date", "usd_rate", convert_to_usd(F.col("amount"), F.col("usd_rate")).alias("amount_usd"),
