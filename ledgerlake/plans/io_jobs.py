@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.fx import accepted_bodies
-from ledgerlake.plans.fx_job import run_fx_pipeline
+from ledgerlake.plans.fx_job import profile_payload_fields, run_fx_pipeline
 from ledgerlake.plans.lending_job import LendingLayout, load_fx_silver_batch, load_silver_batch, refresh_gold_marts
 from ledgerlake.session import ensure_utc, scratch_folder
 from ledgerlake.sources.catalog import DEFAULT_ENVIRONMENT
@@ -28,6 +28,13 @@ def fx_landing(spark: SparkSession, root: str) -> DataFrame:
     return read_landed_bodies(spark, landing)
 
 
+def fx_schema_drift(spark: SparkSession, root: str, pin_path: str | None = None) -> DataFrame:
+    """Field profile of accepted payloads; the profile is pinned at ``pin_path`` for later drift checks."""
+    pin = pin_path or f"{scratch_folder(spark, 'fx-schema')}/pinned_fields"
+    profile, _ = profile_payload_fields(spark, read_table(spark, root, "fx_responses"), pin)
+    return profile
+
+
 def fx_end_to_end(spark: SparkSession, root: str, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Run the whole FX job over the fetched responses; returns the gold table."""
     work = scratch_folder(spark, "fx-job")

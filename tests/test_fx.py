@@ -132,3 +132,18 @@ def test_rolling_stats_windows_use_calendar_days(spark):
     assert got[9].ma30 == 20.0
     assert got[1].log_change is None and got[1].vol30 is None
     assert got[9].vol30 is not None
+
+
+def test_pinned_profile_reports_drift(spark, workdir):
+    from ledgerlake.plans.fx_job import profile_payload_fields
+
+    # Made-up responses for the test: a currency appears, one vanishes, one changes type.
+    first = [(1, ts("2024-01-01 01:00:00"), 200, '{"result":"success","rates":{"USD":1,"HRK":7.5,"PHP":56}}')]
+    later = [(2, ts("2024-04-01 01:00:00"), 200, '{"result":"success","rates":{"USD":1,"XCG":1.79,"PHP":56.5}}')]
+    schema = "request_id bigint, fetched_at timestamp, status_code int, body string"
+    pin = f"{workdir}/pin"
+    profile_payload_fields(spark, spark.createDataFrame(first, schema), pin)
+    _, drift = profile_payload_fields(spark, spark.createDataFrame(later, schema), pin)
+    got = {r.field: r.change for r in drift.collect()}
+    assert got["rates.XCG"] == "new" and got["rates.HRK"] == "vanished"
+    assert got["rates.PHP"] == "retyped" and got["rates.USD"] == "same"
