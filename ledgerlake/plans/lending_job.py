@@ -18,7 +18,8 @@ from ledgerlake.schemas import LOAN_SILVER_COLUMNS, PAYMENT_SILVER_COLUMNS
 from ledgerlake.session import ensure_utc
 from ledgerlake.sources.catalog import DEFAULT_ENVIRONMENT, bind_table, ensure_layer, overwrite_table, publish_table
 from ledgerlake.streaming.ingest import drain_available, loan_extracts_bronze, path_exists, payment_drops_bronze
-from ledgerlake.streaming.merge import KeyedTable
+from ledgerlake.streaming import collections
+from ledgerlake.streaming.merge import PART, KeyedTable
 
 GOLD_TABLES = ["fx_gold_daily_rates", "dim_currency", "dim_date", "dim_borrower", "fct_new_loans",
                "fct_collections_daily", "fct_settlements"]
@@ -50,22 +51,24 @@ class LendingLayout:
         return f"{self.root}/{self.environment}/quarantine/{name}"
 
 
-def loan_table(layout: LendingLayout, buckets: int = 64) -> KeyedTable:
+def loan_table(layout: LendingLayout) -> KeyedTable:
+    """Silver loans keyed by loan id, partitioned by origination month."""
     order = ["extract_file"] + [c for c in LOAN_SILVER_COLUMNS if c not in ("loan_id", "extract_file")]
-    return KeyedTable(layout.path("silver", "loans_keyed"), ["loan_id"], order, buckets)
+    return KeyedTable(layout.path("silver", "loans_keyed"), ["loan_id"], order, "origination_date")
 
 
-def payment_table(layout: LendingLayout, buckets: int = 64) -> KeyedTable:
-    order = ["source_file"] + [c for c in PAYMENT_SILVER_COLUMNS if c not in payments.KEY and c != "source_file"]
-    return KeyedTable(layout.path("silver", "payments_keyed"), payments.KEY, order, buckets)
+def payment_table(layout: LendingLayout) -> KeyedTable:
+    """Silver payments keyed by (transaction_id, loan_reference_id), partitioned by payment month."""
+    return collections.payment_table(layout.path("silver", "payments_keyed"))
 
 
-def _expose(spark: SparkSession, view: str, path: str, cols: list[str], schema: T.StructType) -> None:
+def _expose(spark: SparkSession, view: str, table: KeyedTable, cols: list[str], schema: T.StructType) -> None:
     """A catalog view over a keyed table's files (an empty one until the first rows land)."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-    bind_table(spark, view, path)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(cols)} FROM parquet.`{path}`")
+    if not path_exists(spark, table.path):
+        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(PART).parquet(table.path)
+    bind_table(spark, view, table.path)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(cols)} FROM parquet.`{table.path}` "
+              f"WHERE {table.key[0]} IS NOT NULL")
 
 
 # ---------------------------------------------------------------- bronze
@@ -133,10 +136,10 @@ def silver_payments(spark: SparkSession, layout: LendingLayout) -> DataFrame:
 def expose_silver(spark: SparkSession, layout: LendingLayout, loan_schema: T.StructType,
                   payment_schema: T.StructType) -> None:
     """Catalog views <env>_silver.loans and .payments over the keyed tables."""
-    _expose(spark, layout.table("silver", "loans"), loan_table(layout).path, LOAN_SILVER_COLUMNS,
-            T.StructType(loan_schema.fields + [T.StructField("_bucket", T.IntegerType())]))
-    _expose(spark, layout.table("silver", "payments"), payment_table(layout).path, PAYMENT_SILVER_COLUMNS,
-            T.StructType(payment_schema.fields + [T.StructField("_bucket", T.IntegerType())]))
+    _expose(spark, layout.table("silver", "loans"), loan_table(layout), LOAN_SILVER_COLUMNS,
+            T.StructType(loan_schema.fields + [T.StructField(PART, T.StringType())]))
+    _expose(spark, layout.table("silver", "payments"), payment_table(layout), PAYMENT_SILVER_COLUMNS,
+            T.StructType(payment_schema.fields + [T.StructField(PART, T.StringType())]))
 
 
 # ---------------------------------------------------------------- batch silver load

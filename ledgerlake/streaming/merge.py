@@ -1,79 +1,103 @@
 """Keyed upserts into Parquet tables from micro-batches.
 
-Parquet has no MERGE, so a keyed table is stored partitioned by a hash bucket
-of its key. A micro-batch rewrites only the buckets its keys fall in: the
-current rows of those buckets and the batch's rows are reduced to one winner per
-key (a max over the ordering columns, which is idempotent), written to a
-staging folder named by the batch id, and then swapped in by dynamic partition
-overwrite. A batch replayed after a failure finds its complete staging folder
-and only repeats the swap, so no bucket is ever lost or counted twice.
+Parquet has no MERGE. A keyed table is stored partitioned by a time column of
+its rows (payment month, origination month), so new deliveries land in a few
+recent partitions. For each micro-batch:
+
+1. the batch is reduced to one winner per key (a max over the ordering
+   columns, which is idempotent and a partial aggregate);
+2. the partitions holding the batch keys' current rows are located by a scan
+   of the key and partition columns only;
+3. those partitions and the batch's own are recomputed (one winner per key
+   over their rows and the batch), written to a staging folder named by the
+   batch id, and swapped in by dynamic partition overwrite.
+
+Only touched partitions are rewritten. A marker row (null key) is written for
+every touched partition, so a partition whose last row moved elsewhere is still
+replaced; readers drop the markers. A batch replayed after a failure finds its
+complete staging folder and only repeats the swap.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerlake.streaming.ingest import path_exists
 
-BUCKET = "_bucket"
+PART = "_part"
+NO_PART = "none"
 
 
 @dataclass
 class KeyedTable:
-    """A Parquet table at ``path`` holding one row per ``key``; the greatest ``order`` row wins."""
+    """A Parquet table at ``path`` holding one row per ``key``; the greatest ``order`` row wins.
+
+    ``partition_of`` names the date column whose month partitions the table.
+    """
 
     path: str
     key: list[str]
     order: list[str]
-    buckets: int = 64
+    partition_of: str
 
     def columns(self) -> list[str]:
         return self.key + [c for c in self.order if c not in self.key]
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
+    def part(self) -> Column:
+        return F.coalesce(F.date_format(F.col(self.partition_of), "yyyy-MM"), F.lit(NO_PART))
+
+    def raw(self, spark: SparkSession) -> DataFrame | None:
         if not path_exists(spark, self.path):
             return None
         return spark.read.parquet(self.path)
 
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """Current rows (markers dropped), with the partition column."""
+        current = self.raw(spark)
+        if current is None:
+            return None
+        return current.where(F.col(self.key[0]).isNotNull())
+
     def latest(self, rows: DataFrame) -> DataFrame:
         rest = [c for c in self.order if c not in self.key]
         best = F.max(F.struct(*rest)).alias("_w")
-        return rows.groupBy(*self.key, BUCKET).agg(best).select(
-            *self.key, *[F.col(f"_w.{c}").alias(c) for c in rest], BUCKET)
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+        return rows.groupBy(*self.key).agg(best).select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in rest])
 
     def merge(self, spark: SparkSession, rows: DataFrame, staging: str,
               track: list | None = None) -> DataFrame | None:
         """Upsert ``rows``; with ``track`` (column expressions), also return the distinct tracked
-        values of the batch's rows before and after the upsert.
-
-        The tracked values are written next to the staging folder before the swap,
-        so a replayed batch returns the same values.
-        """
+        values of the batch's rows before and after the upsert (kept beside the staging folder,
+        so a replayed batch returns the same values)."""
         touched = f"{staging}_touched"
         if not path_exists(spark, f"{staging}/_SUCCESS"):
-            incoming = self.latest(self.with_bucket(rows.select(*self.columns())))
-            buckets = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if not buckets:
-                return None
+            incoming = self.latest(rows.select(*self.columns()))
             current = self.read(spark)
-            merged = incoming
             before = None
+            parts_df = incoming.select(self.part().alias(PART)).distinct()
+            if current is not None:
+                located = current.select(*self.key, PART).join(incoming.select(*self.key), self.key, "left_semi")
+                parts_df = parts_df.unionByName(located.select(PART)).distinct()
+            parts = [r[0] for r in parts_df.collect()]
+            if not parts:
+                return None
+            merged = incoming
             if current is not None:
-                existing = current.where(F.col(BUCKET).isin(buckets))
+                existing = current.where(F.col(PART).isin(parts))
                 before = existing.join(incoming.select(*self.key), self.key, "left_semi")
-                merged = self.latest(existing.unionByName(incoming))
+                merged = self.latest(existing.drop(PART).unionByName(incoming))
             if track:
                 values = incoming.select(*track)
                 if before is not None:
                     values = values.unionByName(before.select(*track))
                 values.distinct().write.mode("overwrite").parquet(touched)
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+            markers = spark.createDataFrame([(p,) for p in parts], f"{PART} string")
+            for field in merged.schema.fields:
+                markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+            out = merged.withColumn(PART, self.part()).unionByName(markers)
+            out.write.mode("overwrite").partitionBy(PART).parquet(staging)
         staged = spark.read.parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+         .partitionBy(PART).parquet(self.path))
         return spark.read.parquet(touched) if track else None

@@ -146,3 +146,16 @@ def test_silver_stream_rows_equal_batch_rows(spark, sf001):
     rows = fx.fx_silver_rows(landed.withColumn("ingestion_timestamp", F.current_timestamp()))
     cols = ["source_currency", "exchange_rate_timestamp", "target_currency", "exchange_rate"]
     assert spark_rows(rows, cols) == spark_rows(fx.fx_quotes(landed), cols)
+
+
+def test_upsert_moves_a_row_between_month_partitions(spark, workdir):
+    landing = f"{workdir}/drops"
+    layout = LendingLayout(f"{workdir}/lake", "test_env")
+    first = [drop("TXN-M", "l9", "7.00", "PENDING", "2024-01-31 22:00:00", "raw_payments_2024-02-01.csv")]
+    moved = [drop("TXN-M", "l9", "7.00", "SETTLED", "2024-02-01 09:00:00", "raw_payments_2024-02-02.csv")]
+    write_csv_drops(spark.createDataFrame(first, PAYMENT_DROP_SCHEMA), landing).count()
+    merge_payments(spark, payment_drops_bronze(spark, landing), layout)
+    write_csv_drops(spark.createDataFrame(moved, PAYMENT_DROP_SCHEMA), landing).count()
+    merge_payments(spark, payment_drops_bronze(spark, landing), layout)
+    rows = silver_payments(spark, layout).collect()
+    assert [(r.transaction_id, r.status, r.payment_date) for r in rows] == [("TXN-M", "SETTLED", dt.date(2024, 2, 1))]
