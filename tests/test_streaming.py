@@ -58,6 +58,9 @@ def test_fx_job_waves_equal_one_run_and_late_quotes_count(spark, workdir):
     bronze = spark.table("dev_finance_bronze.exchange_rates")
     assert bronze.count() == 5
     assert spark.table("dev_finance_silver.exchange_rates").count() == 12
+    rejected = spark.read.parquet(f"{workdir}/waves/dev_finance/quarantine/fx_responses").collect()
+    assert [(r.request_id, r.reason) for r in rejected] == [(4, "status")]
+    assert fx.payloads_without_rows(bronze) == 1
 
 
 def _write_landed(spark, rows, folder):
