@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ledgerlake.operators import fx, ledger, loans, marts, payments, quality
+from ledgerlake.operators import fx, loans, marts, payments, quality
 from ledgerlake.schemas import LOAN_SILVER_COLUMNS, PAYMENT_SILVER_COLUMNS
 from ledgerlake.session import ensure_utc
 from ledgerlake.sources.catalog import DEFAULT_ENVIRONMENT, bind_table, ensure_layer, overwrite_table, publish_table
