@@ -220,3 +220,25 @@ def fx_gain_loss(new_loans: DataFrame, adjusted: DataFrame) -> DataFrame:
         "loan_id", "currency", "collected_local", "collected_usd_actual",
         at_origination.alias("collected_usd_at_origination"),
     ).withColumn("fx_effect_usd", (F.col("collected_usd_actual") - F.col("collected_usd_at_origination")).cast(MONEY))
+
+
+def portfolio_fx_translation(snapshots: DataFrame, fx_silver: DataFrame) -> DataFrame:
+    """Open loan book per month-end and currency in local currency and USD, with the translation effect.
+
+    ``translation_usd`` is what the rate move alone did to the previous month's
+    book: its local balance at this month's rate minus at last month's rate, in
+    USD. It is null on a currency's first month-end or when a rate is missing or
+    zero. Balances are summed per currency only.
+    """
+    open_book = snapshots.where(F.col("state") != "Paid Off").groupBy("snapshot_date", "currency").agg(
+        F.count(F.lit(1)).alias("loan_count"), money_sum("balance").alias("outstanding_local"))
+    rated = attach_as_of_rate(open_book, "snapshot_date", fx_silver)
+    prev = Window.partitionBy("currency").orderBy("snapshot_date")
+    prev_local = F.lag("outstanding_local").over(prev)
+    prev_rate = F.lag("usd_rate").over(prev)
+    effect = convert_to_usd(prev_local, F.col("usd_rate")) - convert_to_usd(prev_local, prev_rate)
+    return rated.select(
+        F.col("snapshot_date").alias("month_end"), "currency", "loan_count", "outstanding_local", "usd_rate",
+        convert_to_usd(F.col("outstanding_local"), F.col("usd_rate")).alias("outstanding_usd"),
+        effect.cast(MONEY).alias("translation_usd"),
+    )

@@ -353,3 +353,8 @@ def data_tests(spark: SparkSession, root: str) -> DataFrame:
 def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
     i = LendingInputs(spark, root)
     return risk_model.default_risk_model(i.loans_silver, i.new_loans, i.state())
+
+
+def portfolio_fx_translation(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return marts.portfolio_fx_translation(ledger.month_end_snapshots(i.loans_silver, i.payments_silver), i.fx_silver)

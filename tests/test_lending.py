@@ -207,3 +207,19 @@ def test_identity_clusters_follow_chains(spark):
     assert got["a"] == got["b"] == got["c"] == ("a", 3, 2)
     assert got["d"] == ("d", 1, 1)
     assert got["e"] == got["f"] == ("e", 2, 2)
+
+
+def test_fx_translation_of_the_open_book(spark):
+    from ledgerlake.operators.marts import portfolio_fx_translation
+
+    snaps = spark.createDataFrame([
+        ("L1", d("2024-01-31"), "PHP", Decimal("5600.00"), "Active"),
+        ("L2", d("2024-01-31"), "PHP", Decimal("0.00"), "Paid Off"),
+        ("L1", d("2024-02-29"), "PHP", Decimal("5600.00"), "Active"),
+    ], "loan_id string, snapshot_date date, currency string, balance decimal(18,2), state string")
+    silver = spark.createDataFrame([
+        ("USD", dt.datetime(2024, 1, 2, 0, 5), "PHP", 56.0), ("USD", dt.datetime(2024, 2, 20, 0, 5), "PHP", 50.0)],
+        "source_currency string, exchange_rate_timestamp timestamp, target_currency string, exchange_rate double")
+    got = portfolio_fx_translation(snaps, silver).orderBy("month_end").collect()
+    assert [(r.loan_count, r.outstanding_usd, r.translation_usd) for r in got] == [
+        (1, Decimal("100.00"), None), (1, Decimal("112.00"), Decimal("12.00"))]
