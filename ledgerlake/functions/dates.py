@@ -53,6 +53,7 @@ def parse_gateway_timestamp(col: Column) -> Column:
 
 
 def year_month(d: Column) -> Column:
+    """The yyyy-MM month of a date."""
     return F.date_format(d, "yyyy-MM")
 
 

@@ -10,6 +10,7 @@ RATE_DECIMAL = "decimal(24,12)"
 
 
 def to_money(col: Column) -> Column:
+    """A value as decimal(18,2), rounded half up."""
     return col.cast(MONEY)
 
 
@@ -33,4 +34,5 @@ def convert_to_usd(amount: Column, units_per_usd: Column) -> Column:
 
 
 def money_sum(col: Column) -> Column:
+    """A sum kept as decimal(18,2)."""
     return F.sum(col).cast(MONEY)

@@ -16,6 +16,7 @@ def normalize_email(col: Column) -> Column:
 
 
 def phone_digits(col: Column) -> Column:
+    """The digits of a phone number, everything else removed."""
     return F.regexp_replace(col, r"[^0-9]", "")
 
 

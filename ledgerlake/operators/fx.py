@@ -223,6 +223,7 @@ def fx_gold(silver: DataFrame, ordered: bool = True) -> DataFrame:
 
 
 def monthly_average_rates(silver: DataFrame) -> DataFrame:
+    """Per pair and month: observed days, mean, extremes, opening and closing daily rate (zero rates included)."""
     daily = first_rate_per_day(silver)
     return daily.groupBy(*PAIR, F.date_format("exchange_date", "yyyy-MM").alias("year_month")).agg(
         F.count(F.lit(1)).cast("int").alias("days_observed"),

@@ -51,6 +51,7 @@ def connected_loans(loans: DataFrame, edges: DataFrame, max_rounds: int = 100) -
 
 
 def borrower_identity_clusters(loans: DataFrame) -> DataFrame:
+    """Per loan: its identity cluster (least loan id), the cluster size and the distinct borrower keys in it."""
     labels = connected_loans(loans, identity_links(loans))
     keyed = labels.join(
         loans.select("loan_id", borrower_key(F.col("first_name"), F.col("last_name"), F.col("dob")).alias("bk")),

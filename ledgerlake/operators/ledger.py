@@ -166,6 +166,7 @@ def loan_state(loans: DataFrame, payments: DataFrame, as_of: str | dt.date = DEF
 
 
 def bucket_of(state: Column, dpd: Column) -> Column:
+    """Days-past-due bucket: paid_off, current, 1-30, 31-60, 61-90 or 90+."""
     return (
         F.when(state == "Paid Off", F.lit("paid_off"))
         .when(dpd == 0, F.lit("current"))
@@ -177,6 +178,7 @@ def bucket_of(state: Column, dpd: Column) -> Column:
 
 
 def delinquency_buckets(state: DataFrame) -> DataFrame:
+    """Loan state rows placed in their days-past-due bucket."""
     return state.select("loan_id", "as_of", "currency", "days_past_due", "balance",
                         bucket_of(F.col("state"), F.col("days_past_due")).alias("bucket"))
 
@@ -189,6 +191,7 @@ def latest_usd_rate(fx_silver: DataFrame, as_of: str | dt.date) -> DataFrame:
 
 
 def portfolio_at_risk(buckets: DataFrame, fx_silver: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per currency: open loans, outstanding balance, balance more than 30 and 90 days past due, and the USD balance."""
     open_loans = buckets.where(F.col("bucket") != "paid_off")
     per_ccy = open_loans.groupBy("currency").agg(
         F.count(F.lit(1)).alias("loan_count"),
@@ -208,12 +211,14 @@ def portfolio_at_risk(buckets: DataFrame, fx_silver: DataFrame, as_of: str | dt.
 
 
 def overpaid_loans(ledger: DataFrame) -> DataFrame:
+    """Loans whose settled payments exceed the total due, with the excess to refund."""
     return ledger.where(F.col("paid") > F.col("total_due")).select(
         "loan_id", "currency", "total_due", "paid", (F.col("paid") - F.col("total_due")).cast(MONEY).alias("excess"),
         "settled_count", "last_payment_date")
 
 
 def risk_tier_performance(state: DataFrame, loans: DataFrame) -> DataFrame:
+    """Default and payoff rates and mean APR per risk tier and 50-point credit score band."""
     attrs = loans.select("loan_id", "risk_tier", "internal_credit_score", "apr_pct")
     band = (F.floor(F.col("internal_credit_score") / 50) * 50).cast("int")
     joined = state.join(attrs, "loan_id", "left").withColumn("score_band", band)

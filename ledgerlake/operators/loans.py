@@ -24,12 +24,14 @@ LOOKUP_BROADCAST_ROWS = 100_000
 # ---------------------------------------------------------------- flattening
 
 def snake_case(name: str) -> str:
+    """A field name in lower-case snake_case."""
     s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
     s = re.sub(r"[^0-9A-Za-z]+", "_", s)
     return s.strip("_").lower()
 
 
 def leaf_paths(schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
+    """The paths of all non-struct fields, in schema order."""
     out: list[tuple[str, ...]] = []
     for field in schema.fields:
         path = prefix + (field.name,)
@@ -154,6 +156,7 @@ def latest_extract(extracts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- checks on the delivered text
 
 def loan_quality_flags(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per silver loan, data-quality flags read from the line it came from, and their count."""
     rows = latest_loan_rows(typed_loan_lines(raw, lookup))
     r = F.col("raw")
     psn = r.getField("borrower_details").getField("personal_info").getField("psn")

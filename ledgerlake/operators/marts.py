@@ -31,6 +31,7 @@ def _lookup(lookup: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def borrower_keys(loans: DataFrame) -> DataFrame:
+    """Each loan's derived borrower key."""
     return loans.select("loan_id", borrower_key(F.col("first_name"), F.col("last_name"), F.col("dob"))
                         .alias("borrower_key"))
 
@@ -50,6 +51,7 @@ def dim_borrower(loans: DataFrame) -> DataFrame:
 
 
 def dim_currency(lookup: DataFrame, fx_silver: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per lookup currency: location, region, first and last quoted date, latest daily USD rate and loan count."""
     daily = usd_daily_rates(fx_silver)
     coverage = daily.groupBy("currency").agg(
         F.min("rate_date").alias("first_quote_date"),
@@ -98,6 +100,7 @@ def fct_new_loans(loans: DataFrame, lookup: DataFrame, fx_silver: DataFrame) ->
 
 
 def fct_collections_daily(adjusted: DataFrame) -> DataFrame:
+    """Per day and currency, settled payments: count, distinct loans, local and USD totals, unconverted rows."""
     settled = adjusted.where(F.col("status") == "SETTLED")
     return settled.groupBy("payment_date", "currency").agg(
         F.count(F.lit(1)).alias("payment_count"),
@@ -109,6 +112,7 @@ def fct_collections_daily(adjusted: DataFrame) -> DataFrame:
 
 
 def fct_settlements(adjusted: DataFrame) -> DataFrame:
+    """Per day, channel and currency: counts and amounts by status, settled USD total and settled share."""
     status = F.col("status")
     zero = F.lit(0).cast(MONEY)
 
@@ -128,6 +132,7 @@ def fct_settlements(adjusted: DataFrame) -> DataFrame:
 
 
 def originations_daily(new_loans: DataFrame) -> DataFrame:
+    """Per day, currency and product: new loans and principal in local currency and USD."""
     return new_loans.groupBy("origination_date", "currency", "product_type").agg(
         F.count(F.lit(1)).alias("loan_count"),
         money_sum("principal_local").alias("principal_local"),
@@ -155,6 +160,7 @@ def collections_monthly_rollup(daily: DataFrame, lookup: DataFrame) -> DataFrame
 
 def collection_efficiency_monthly(schedule: DataFrame, attached: DataFrame,
                                   end: str | dt.date = "2025-12-31") -> DataFrame:
+    """Per month and currency: instalments scheduled against settled collections in the loan's currency."""
     e = _date(end)
     due = (
         schedule.where(F.trunc("due_date", "MM") <= F.trunc(e, "MM"))

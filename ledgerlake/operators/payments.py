@@ -48,6 +48,7 @@ def failed_columns() -> Column:
 
 
 def with_check_result(raw: DataFrame) -> DataFrame:
+    """Raw payment lines with the list of their failing columns."""
     return raw.withColumn("failed_columns", failed_columns())
 
 
@@ -84,6 +85,7 @@ def type_payments(valid: DataFrame) -> DataFrame:
 
 
 def typed_payment_lines(raw: DataFrame) -> DataFrame:
+    """Every passing raw line, keyed and typed (no deduplication)."""
     return type_payments(valid_payment_lines(raw))
 
 
@@ -126,6 +128,7 @@ def attach_loan_attributes(payments: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def payment_amount_classes(attached: DataFrame) -> DataFrame:
+    """Each payment labelled orphan, currency_mismatch, no_instalment, under, exact or over, with the ratio to the instalment."""
     emi = F.col("monthly_emi")
     comparable = ~F.col("is_orphan") & F.col("currency_matches") & emi.isNotNull() & (emi != 0)
     cls = (
@@ -192,6 +195,7 @@ def payments_currency_adjusted(payments: DataFrame, fx_silver: DataFrame) -> Dat
 # ---------------------------------------------------------------- audits over raw lines
 
 def payment_redelivery_audit(raw: DataFrame) -> DataFrame:
+    """Payment keys delivered more than once: deliveries, distinct versions, files and statuses seen."""
     typed = typed_payment_lines(raw)
     version = F.struct(*[c for c in PAYMENT_SILVER_COLUMNS if c != "source_file"])
     return (
@@ -224,6 +228,7 @@ def transaction_id_collisions(raw: DataFrame) -> DataFrame:
 
 
 def pending_payment_outcomes(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Every key ever reported PENDING: its final status and, when resolved, the drop and days it took."""
     pending = (
         typed_payment_lines(raw).where(F.col("status") == "PENDING")
         .groupBy(*KEY).agg(F.min("source_file").alias("first_pending_file"))
@@ -242,6 +247,7 @@ def pending_payment_outcomes(raw: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def late_payment_deliveries(raw: DataFrame) -> DataFrame:
+    """Per drop date and channel: lines, lines delivered more than a day after the payment, and their settled amount."""
     typed = typed_payment_lines(raw).withColumn("drop_date", file_name_date(F.col("source_file")))
     delay = F.datediff("drop_date", "payment_date")
     late = delay > 1

@@ -21,6 +21,7 @@ NUMERIC = ["principal_usd", "apr_pct", "term_months", "internal_credit_score"]
 
 
 def model_features(loans: DataFrame, new_loans: DataFrame, state: DataFrame) -> DataFrame:
+    """Origination-time features and the default label per loan (no payment information)."""
     attrs = loans.select("loan_id", "origination_date", "product_type", "apr_pct", "term_months",
                          "internal_credit_score", "risk_tier", "device_os", "disbursement_method",
                          "liveness_check_status")

@@ -74,12 +74,14 @@ def _expose(spark: SparkSession, view: str, table: KeyedTable, cols: list[str],
 # ---------------------------------------------------------------- bronze
 
 def ingest_loan_bronze(spark: SparkSession, landing: str, layout: LendingLayout) -> None:
+    """Append new extract lines to the loan bronze table."""
     ensure_layer(spark, layout.environment, "bronze", layout.root)
     drain_available(loan_extracts_bronze(spark, landing), layout.table("bronze", "loans"),
                     layout.path("bronze", "loans"), layout.checkpoint("bronze_loans"))
 
 
 def ingest_payment_bronze(spark: SparkSession, landing: str, layout: LendingLayout) -> None:
+    """Append new drop lines to the payment bronze table."""
     ensure_layer(spark, layout.environment, "bronze", layout.root)
     drain_available(payment_drops_bronze(spark, landing), layout.table("bronze", "payments"),
                     layout.path("bronze", "payments"), layout.checkpoint("bronze_payments"))
@@ -122,12 +124,14 @@ def merge_payments(spark: SparkSession, raw_lines: DataFrame, layout: LendingLay
 
 
 def silver_loans(spark: SparkSession, layout: LendingLayout) -> DataFrame:
+    """The current silver loans (None before the first upsert)."""
     table = loan_table(layout)
     current = table.read(spark)
     return current.select(*LOAN_SILVER_COLUMNS) if current is not None else None
 
 
 def silver_payments(spark: SparkSession, layout: LendingLayout) -> DataFrame:
+    """The current silver payments (None before the first upsert)."""
     table = payment_table(layout)
     current = table.read(spark)
     return current.select(*PAYMENT_SILVER_COLUMNS) if current is not None else None

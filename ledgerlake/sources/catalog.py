@@ -16,6 +16,7 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def layer_name(environment: str, layer: str) -> str:
+    """The namespace of one layer of an environment, e.g. dev_finance_gold."""
     name = f"{environment}_{layer}"
     if not _NAME.match(name):
         raise ValueError(f"not a valid namespace name: {name!r}")
