@@ -183,12 +183,13 @@ def fx_quotes(landed: DataFrame) -> DataFrame:
 def first_rate_per_day(silver: DataFrame) -> DataFrame:
     """The earliest quote per pair and UTC date; equal times keep the lowest rate.
 
+    A quote without a time has no date, so it is not an observed day of its pair.
     A min over (time, rate) is a partial aggregate, so each task reduces its own
     quotes before the shuffle.
     """
     first = F.min(F.struct("exchange_rate_timestamp", "exchange_rate"))
     return (
-        silver.groupBy(*PAIR, exchange_date(F.col("exchange_rate_timestamp")).alias("exchange_date"))
+        silver.where(F.col("exchange_rate_timestamp").isNotNull()).groupBy(*PAIR, exchange_date(F.col("exchange_rate_timestamp")).alias("exchange_date"))
         .agg(first.alias("q"))
         .select("exchange_date", *PAIR, F.col("q.exchange_rate_timestamp").alias("quote_time"),
                 F.col("q.exchange_rate").alias("exchange_rate"))

@@ -2,7 +2,7 @@
 WITH silver AS (
     SELECT base_code AS source_currency, time_last_update_unix AS t, e.key AS target_currency, e.value AS exchange_rate
     FROM (SELECT base_code, time_last_update_unix, unnest(map_entries(rates)) AS e FROM fx_landed)
-    WHERE e.value IS NOT NULL
+    WHERE e.value IS NOT NULL AND time_last_update_unix IS NOT NULL
 ), ranked AS (
     SELECT *, DATE '1970-01-01' + CAST(floor(t / 86400) AS INTEGER) AS exchange_date,
            row_number() OVER (PARTITION BY source_currency, target_currency,

@@ -1,18 +1,28 @@
--- Supplied instalment against the flat-rate formula in exact decimals (DuckDB).
-WITH {loan_checks}, computed AS (
-    SELECT l.loan_id, l.principal_amount, l.apr_pct, l.term_months,
-           TRY_CAST(e.loan_terms.monthly_emi::VARCHAR AS DECIMAL(18,2)) AS supplied_emi,
-           CASE WHEN l.term_months > 0 THEN
-               (floor((2 * CAST(l.principal_amount * 100 AS HUGEINT)
+-- Supplied instalment of the delivered line each silver loan came from, against the flat-rate formula (DuckDB).
+WITH {loan_checks}, winners AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+              PARTITION BY loan_id
+              ORDER BY extract_file DESC, origination_date DESC NULLS LAST, currency DESC NULLS LAST,
+                       customer_location DESC NULLS LAST, status DESC NULLS LAST, first_name DESC NULLS LAST,
+                       last_name DESC NULLS LAST, psn DESC NULLS LAST, dob DESC NULLS LAST, email DESC NULLS LAST,
+                       phone DESC NULLS LAST, product_type DESC NULLS LAST, principal_amount DESC NULLS LAST,
+                       apr_pct DESC NULLS LAST, term_months DESC NULLS LAST, monthly_emi DESC NULLS LAST,
+                       internal_credit_score DESC NULLS LAST, risk_tier DESC NULLS LAST,
+                       decision_latency_ms DESC NULLS LAST, liveness_check_status DESC NULLS LAST,
+                       device_os DESC NULLS LAST, app_version DESC NULLS LAST, ip_address DESC NULLS LAST,
+                       gps_lat DESC NULLS LAST, gps_lon DESC NULLS LAST, disbursement_method DESC NULLS LAST,
+                       destination_bank DESC NULLS LAST, supplied_emi DESC NULLS LAST) AS rn
+          FROM valid_loans)
+    WHERE rn = 1
+), computed AS (
+    SELECT loan_id, principal_amount, apr_pct, term_months, supplied_emi,
+           CASE WHEN term_months > 0 THEN
+               (floor((2 * CAST(principal_amount * 100 AS HUGEINT)
                          * (CAST(10000000000 AS HUGEINT)
-                            + CAST(round(l.apr_pct::VARCHAR::DECIMAL(38,12) * 100000000) AS HUGEINT))
-                       + CAST(10000000000 AS HUGEINT) * l.term_months)
-                      / (2 * CAST(10000000000 AS HUGEINT) * l.term_months)) / 100)::DECIMAL(18,2) END AS computed_emi
-    FROM loans l JOIN (
-        SELECT * FROM (SELECT *, lower(trim(loan_id)) AS k, row_number() OVER (
-            PARTITION BY lower(trim(loan_id)), extract_file ORDER BY loan_terms.monthly_emi DESC NULLS LAST) AS rn
-            FROM loan_extracts) WHERE rn = 1) e
-      ON e.k = l.loan_id AND e.extract_file = l.extract_file
+                            + CAST(round(apr_pct::VARCHAR::DECIMAL(38,12) * 100000000) AS HUGEINT))
+                       + CAST(10000000000 AS HUGEINT) * term_months)
+                      / (2 * CAST(10000000000 AS HUGEINT) * term_months)) / 100)::DECIMAL(18,2) END AS computed_emi
+    FROM winners
 )
 SELECT loan_id, principal_amount, apr_pct, term_months, supplied_emi, computed_emi,
        CASE WHEN supplied_emi IS NOT NULL AND computed_emi IS NOT NULL

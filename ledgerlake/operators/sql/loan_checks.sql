@@ -34,7 +34,7 @@ typed_loans AS (
            extract_file
     FROM loan_extracts
 ), valid_loans AS (
-    SELECT t.* EXCLUDE (supplied_emi),
+    SELECT t.*,
            coalesce(supplied_emi, CASE WHEN term_months > 0 THEN
                (floor((2 * CAST(principal_amount * 100 AS HUGEINT)
                          * (CAST(10000000000 AS HUGEINT) + CAST(round(apr_pct::VARCHAR::DECIMAL(38,12) * 100000000) AS HUGEINT))

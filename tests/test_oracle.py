@@ -12,21 +12,25 @@ from tests.frames import duck_rows, spark_rows
 TABLES = ["currency_lookup", "fx_responses", "fx_landed", "loan_extracts", "payment_drops"]
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root) -> str:
+    return str(data_root / request.param)
+
+
 @pytest.mark.parametrize("name", sorted(oracle_statements()))
-def test_matches_duckdb(spark, sf001, duck, name):
-    df = getattr(batch_jobs, name)(spark, sf001)
+def test_matches_duckdb(spark, folder, name):
+    df = getattr(batch_jobs, name)(spark, folder)
     cols = df.columns
     got = spark_rows(df, cols)
-    want = duck_rows(duck, oracle_statements()[name], cols)
+    want = duck_rows(_duck(folder), oracle_statements()[name], cols)
     assert sum(got.values()) == sum(want.values())
     missing = want - got
     extra = got - want
