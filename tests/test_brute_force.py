@@ -1,4 +1,4 @@
-"""Distributed jobs against straightforward single-machine versions on the sf0.01 tables."""
+"""Distributed jobs against straightforward single-machine versions on the sample and odd tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import identity, ledger
@@ -13,6 +14,11 @@ from ledgerlake.plans import batch_jobs
 from tests.frames import spark_rows
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root) -> str:
+    return str(data_root / request.param)
+
+
 def _add_months(d: dt.date, n: int) -> dt.date:
     import calendar
 
@@ -21,9 +27,9 @@ def _add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(year, month, min(d.day, calendar.monthrange(year, month)[1]))
 
 
-def test_allocation_matches_sequential_filling(spark, sf001):
-    loans = batch_jobs.loans_silver(spark, sf001)
-    pays = batch_jobs.payments_silver(spark, sf001)
+def test_allocation_matches_sequential_filling(spark, tables):
+    loans = batch_jobs.loans_silver(spark, tables)
+    pays = batch_jobs.payments_silver(spark, tables)
     as_of = dt.date(2025, 12, 31)
     got = {(r.loan_id, r.instalment_no): r for r in ledger.instalment_allocation(loans, pays).collect()}
     terms = {r.loan_id: r for r in loans.select("loan_id", "currency", "monthly_emi", "term_months",
@@ -64,9 +70,9 @@ def test_allocation_matches_sequential_filling(spark, sf001):
     assert checked == len(got)
 
 
-def test_month_end_snapshots_equal_state_on_those_days(spark, sf001):
-    loans = batch_jobs.loans_silver(spark, sf001)
-    pays = batch_jobs.payments_silver(spark, sf001)
+def test_month_end_snapshots_equal_state_on_those_days(spark, tables):
+    loans = batch_jobs.loans_silver(spark, tables)
+    pays = batch_jobs.payments_silver(spark, tables)
     snaps = ledger.month_end_snapshots(loans, pays, "2025-12-31")
     cols = ["loan_id", "currency", "total_due", "paid", "balance", "paid_instalments", "next_due_date",
             "days_past_due", "state"]
@@ -76,8 +82,8 @@ def test_month_end_snapshots_equal_state_on_those_days(spark, sf001):
         assert spark_rows(from_snaps, cols) == spark_rows(direct, cols), day
 
 
-def test_history_rows_are_contiguous(spark, sf001):
-    hist = batch_jobs.loan_status_history(spark, sf001).collect()
+def test_history_rows_are_contiguous(spark, tables):
+    hist = batch_jobs.loan_status_history(spark, tables).collect()
     by_loan = defaultdict(list)
     for r in hist:
         by_loan[r.loan_id].append(r)
@@ -88,8 +94,8 @@ def test_history_rows_are_contiguous(spark, sf001):
         assert rows[-1].valid_to is None and rows[-1].is_current
 
 
-def test_clusters_match_union_find(spark, sf001):
-    loans = batch_jobs.loans_silver(spark, sf001)
+def test_clusters_match_union_find(spark, tables):
+    loans = batch_jobs.loans_silver(spark, tables)
     got = {r.loan_id: (r.cluster_id, r.cluster_size) for r in identity.borrower_identity_clusters(loans).collect()}
     rows = loans.select("loan_id", "psn", "email", "phone").collect()
     parent = {r.loan_id: r.loan_id for r in rows}
