@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from ledgerlake.plans import batch_jobs
+from ledgerlake.plans import batch_jobs, io_jobs
 from ledgerlake.sql import oracle_statements
 from tests.frames import duck_rows, spark_rows
 
@@ -27,7 +27,8 @@ def folder(request, data_root) -> str:
 
 @pytest.mark.parametrize("name", sorted(oracle_statements()))
 def test_matches_duckdb(spark, folder, name):
-    df = getattr(batch_jobs, name)(spark, folder)
+    job = getattr(batch_jobs, name, None) or getattr(io_jobs, name)
+    df = job(spark, folder)
     cols = df.columns
     got = spark_rows(df, cols)
     want = duck_rows(_duck(folder), oracle_statements()[name], cols)
