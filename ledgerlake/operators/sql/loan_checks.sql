@@ -31,7 +31,12 @@ typed_loans AS (
            device_metadata.gps_coordinates.lon AS gps_lon,
            trim(funding_status.disbursement_method) AS disbursement_method,
            trim(funding_status.destination_bank) AS destination_bank,
-           extract_file
+           extract_file,
+           loan_id AS raw_loan_id, origination_date AS raw_origination_date, currency AS raw_currency,
+           customer_location AS raw_customer_location, status AS raw_status,
+           borrower_details.personal_info.psn AS raw_psn, borrower_details.contact.email AS raw_email,
+           device_metadata.gps_coordinates AS raw_gps,
+           risk_profile.liveness_check_status AS raw_liveness
     FROM loan_extracts
 ), valid_loans AS (
     SELECT t.*,
