@@ -18,7 +18,14 @@ def _text(name: str) -> str:
 
 
 def oracle_statements() -> dict[str, str]:
-    """Query name -> DuckDB SQL."""
+    """Query name -> DuckDB SQL (the gold refresh's row counts included)."""
+    out = _file_statements()
+    out["gold_marts_refresh"] = gold_row_counts_statement(out)
+    return out
+
+
+def _file_statements() -> dict[str, str]:
+    """Query name -> DuckDB SQL, one per statement file."""
     shared = {n: "\n".join(line for line in _text(n).splitlines() if not line.startswith("--")) for n in SHARED_STEPS}
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
@@ -29,3 +36,14 @@ def oracle_statements() -> dict[str, str]:
             text = text.replace("{" + n + "}", body)
         out[path.stem] = text
     return out
+
+
+GOLD_TABLES = ["fx_gold_daily_rates", "dim_currency", "dim_date", "dim_borrower", "fct_new_loans",
+               "fct_collections_daily", "fct_settlements"]
+
+
+def gold_row_counts_statement(statements: dict[str, str]) -> str:
+    """Row counts of every gold mart, each counted over its own statement."""
+    parts = [f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM ({statements[name]})"
+             for name in GOLD_TABLES]
+    return "\nUNION ALL\n".join(parts)
