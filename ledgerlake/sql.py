@@ -10,7 +10,8 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
-SHARED_STEPS = ["payment_checks", "loan_checks", "fx_daily", "loan_state_steps", "new_loans_steps", "adjusted_steps"]
+SHARED_STEPS = ["payment_checks", "loan_checks", "fx_daily", "loan_state_steps", "new_loans_steps", "adjusted_steps",
+                "snapshot_steps"]
 
 
 def _text(name: str) -> str:
