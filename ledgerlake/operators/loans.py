@@ -128,23 +128,26 @@ def loan_quarantine(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     return lines.select("raw.*", "extract_file", "quarantine_reason")
 
 
-def latest_loan_rows(typed: DataFrame) -> DataFrame:
+def latest_loan_rows(typed: DataFrame, keep_raw: bool = True) -> DataFrame:
     """One row per loan id among valid lines: greatest extract file, then the greatest row.
 
-    The raw record is the last member of the compared struct, so the winner also
-    names one delivered line.
+    With ``keep_raw`` the raw record is the last member of the compared struct,
+    so the winner also names one delivered line; without it the comparison is
+    narrower and cheaper, and the silver columns are the same.
     """
     valid = typed.where(F.col("quarantine_reason").isNull())
     rest = [c for c in LOAN_SILVER_COLUMNS if c not in ("loan_id", "extract_file")]
-    best = F.max(F.struct("extract_file", *rest, "raw")).alias("w")
-    return valid.groupBy("loan_id").agg(best).select(
-        "loan_id", *[F.col(f"w.{c}").alias(c) for c in rest], F.col("w.extract_file").alias("extract_file"),
-        F.col("w.raw").alias("raw"))
+    members = ["extract_file", *rest] + (["raw"] if keep_raw else [])
+    best = F.max(F.struct(*members)).alias("w")
+    out = [F.col(f"w.{c}").alias(c) for c in rest] + [F.col("w.extract_file").alias("extract_file")]
+    if keep_raw:
+        out.append(F.col("w.raw").alias("raw"))
+    return valid.groupBy("loan_id").agg(best).select("loan_id", *out)
 
 
 def loans_silver(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Flat, typed, cleaned loans: one row per loan, latest extract winning."""
-    return latest_loan_rows(typed_loan_lines(raw, lookup)).select(*LOAN_SILVER_COLUMNS)
+    return latest_loan_rows(typed_loan_lines(raw, lookup).drop("raw"), keep_raw=False).select(*LOAN_SILVER_COLUMNS)
 
 
 def latest_extract(extracts: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ def load_silver_batch(spark: SparkSession, raw_loans: DataFrame, raw_payments: D
     typed = loans.typed_loan_lines(raw_loans, lookup)
     typed.where(F.col("quarantine_reason").isNotNull()).select("raw.*", "extract_file", "quarantine_reason") \
         .write.mode("overwrite").parquet(layout.quarantine("loans_batch"))
-    loan_rows = loans.latest_loan_rows(typed).select(*LOAN_SILVER_COLUMNS)
+    loan_rows = loans.latest_loan_rows(typed.drop("raw"), keep_raw=False).select(*LOAN_SILVER_COLUMNS)
     overwrite_table(loan_rows, layout.table("silver", "loans"), layout.path("silver", "loans"))
     payments.payment_rejects(raw_payments).write.mode("overwrite").parquet(layout.quarantine("payments_batch"))
     overwrite_table(payments.payments_silver(raw_payments), layout.table("silver", "payments"),
