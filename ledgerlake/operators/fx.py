@@ -65,8 +65,8 @@ def accept_responses(responses: DataFrame) -> DataFrame:
 
 def accepted_bodies(responses: DataFrame) -> DataFrame:
     """The accepted responses with their raw body, for landing and schema profiling."""
-    verdict = accept_responses(responses).where("accepted").select("request_id")
-    return responses.join(verdict, "request_id", "left_semi")
+    accepted_ids = accept_responses(responses).where("accepted").select("request_id")
+    return responses.join(accepted_ids, "request_id", "left_semi")
 
 
 # ---------------------------------------------------------------- payload fields
