@@ -223,3 +223,23 @@ def test_fx_translation_of_the_open_book(spark):
     got = portfolio_fx_translation(snaps, silver).orderBy("month_end").collect()
     assert [(r.loan_count, r.outstanding_usd, r.translation_usd) for r in got] == [
         (1, Decimal("100.00"), None), (1, Decimal("112.00"), Decimal("12.00"))]
+
+
+def test_clusters_with_a_hot_identifier(spark):
+    # Made-up borrower details for the test: one phone shared by a third of the loans, plus chains.
+    rows = []
+    for i in range(300):
+        phone = "+63 900 000 0000" if i % 3 == 0 else f"+63 900 {i:03d} {i:04d}"
+        email = f"user{i // 2}@mail.test" if i % 3 == 1 else None
+        rows.append((f"L{i:04d}", None, email, phone, f"N{i}", "X"))
+    loans = spark.createDataFrame(rows, "loan_id string, psn string, email string, phone string, "
+                                        "first_name string, last_name string").withColumn("dob", F.lit(None).cast("date"))
+    a = {r.loan_id: (r.cluster_id, r.cluster_size) for r in identity.borrower_identity_clusters(loans).collect()}
+    b = {r.loan_id: (r.cluster_id, r.cluster_size)
+         for r in identity.borrower_identity_clusters(loans.repartition(7)).collect()}
+    assert a == b
+    assert a["L0000"] == ("L0000", 100) and a["L0003"] == ("L0000", 100)
+    # Loans i and i+1 share an email when both are 1 mod 3 and i // 2 matches; otherwise they stand alone.
+    singles = [k for k, v in a.items() if v[1] == 1]
+    assert all(int(k[1:]) % 3 != 0 for k in singles)
+    assert sum(1 for v in a.values() if v[0] == "L0000") == 100
