@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder, so that a lost executor costs no earlier step."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerlake.session import scratch_folder
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Write ``table`` to a new folder below the shared checkpoint folder and read it back."""
+    path = f"{scratch_folder(table.sparkSession, purpose)}/rows"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
