@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlake.llm.line_dedup import drop_repeated_lines
 from ledgerlake.llm.near_dedup import near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, tokenized_pieces
+from ledgerlake.llm.passage_dedup import drop_repeated_passages
 from ledgerlake.llm.quality_rules import judge_documents
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.sources.tables import read_table
@@ -49,3 +50,10 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return judge_documents(read_table(spark, root, "documents"), with_statistics=True).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "rejected_by")
+
+
+def document_passage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of each document lie in passages of 100 bytes seen earlier, and a digest of the rest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                               F.sha2("kept", 256).alias("kept_sha256"))
