@@ -12,6 +12,8 @@ from ledgerlake.llm.packing import place_pieces, tokenized_pieces
 from ledgerlake.llm.passage_dedup import drop_repeated_passages
 from ledgerlake.llm.quality_rules import judge_documents
 from ledgerlake.llm.sharding import shard_documents
+from ledgerlake.llm.top_k import top_k
+from ledgerlake.llm.warc import archive_folder, read_archives, write_archives
 from ledgerlake.sources.tables import read_table
 
 
@@ -57,3 +59,18 @@ def document_passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_top_10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors, by inner product, of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, root, "embeddings")
+    return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back; digests are taken of the payloads as read."""
+    pages = read_table(spark, root, "pages")
+    records = read_archives(write_archives(pages, archive_folder(pages)))
+    return records.select("page_id", "payload_bytes",
+                          F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+                          "record_type", "refers_to")
