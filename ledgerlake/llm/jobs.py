@@ -10,6 +10,8 @@ from ledgerlake.llm.line_dedup import drop_repeated_lines
 from ledgerlake.llm.near_dedup import near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, tokenized_pieces
 from ledgerlake.llm.passage_dedup import drop_repeated_passages
+from ledgerlake.llm.pieces import encode_documents
+from ledgerlake.llm.quality_model import score_documents
 from ledgerlake.llm.quality_rules import judge_documents
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.llm.top_k import top_k
@@ -74,3 +76,15 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     return records.select("page_id", "payload_bytes",
                           F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
                           "record_type", "refers_to")
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A learned quality score of every document; a fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"), held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as SentencePiece ids, each decoded again."""
+    return encode_documents(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
