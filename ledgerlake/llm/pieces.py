@@ -38,7 +38,9 @@ class PieceTransducer:
             raise ValueError("only unigram and byte-pair models that keep characters as they are can be compiled")
         self.arcs = {p.piece: (k, p.score) for k, p in enumerate(model.pieces) if p.type in (NORMAL, USER_DEFINED)}
         self.bytes = {int(p.piece[1:-1], 16): k for k, p in enumerate(model.pieces) if p.type == BYTE}
-        self.longest = max(map(len, self.arcs))
+        # The states of the transducer: what may be read on the way to the end of a piece.
+        self.states = {piece[:k] for piece in self.arcs for k in range(1, len(piece) + 1)}
+        self.neighbours = {piece[k:k + 2] for piece in self.arcs for k in range(len(piece) - 1)}
         self.written = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode()
                         if p.type in (NORMAL, USER_DEFINED) else b"" for p in model.pieces]
         # Where no piece has a space mark after another character, every such place is a cut of all paths.
@@ -78,18 +80,19 @@ class PieceTransducer:
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids along the least path through the segmentations of a normalised text."""
-        best: list[tuple[float, str]] = [(0.0, "")]
-        for end in range(1, len(text) + 1):
-            state = (inf, "")
-            for start in range(max(0, end - self.longest), end):
+        best: list[tuple[float, str]] = [(0.0, "")] + [(inf, "")] * len(text)
+        for start in range(len(text)):
+            so_far, before = best[start]
+            if so_far == inf:
+                continue
+            for end in range(start + 1, len(text) + 1):
                 piece = text[start:end]
-                if (piece in self.arcs or end - start == 1) and best[start][0] < inf:
-                    weight = best[start][0] + self._weight(best[start][1], piece)
-                    if weight < state[0]:
-                        state = (weight, piece)
-                        if self.kind == BPE:  # no other path reaches this place
-                            break
-            best.append(state)
+                if piece in self.arcs or end == start + 1:
+                    weight = so_far + self._weight(before, piece)
+                    if weight < best[end][0]:
+                        best[end] = (weight, piece)
+                if piece not in self.states:
+                    break
         ids, end = [], len(text)
         while end:
             piece = best[end][1]
@@ -107,14 +110,19 @@ class PieceTransducer:
 
 
 class _Encoded(dict):
-    """The ids of each part met so far."""
+    """The ids of each part met so far; a part is cut further where no piece holds both neighbouring characters."""
 
     def __init__(self, transducer: PieceTransducer):
         super().__init__()
         self.transducer = transducer
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.transducer.shortest_path(part), "<i4").tobytes()
+        known = self.transducer.neighbours
+        cuts = [0, *(k for k in range(1, len(part)) if part[k - 1:k + 1] not in known), len(part)]
+        if len(cuts) > 2:
+            ids = b"".join([self[part[a:b]] for a, b in zip(cuts, cuts[1:])])
+        else:
+            ids = np.array(self.transducer.shortest_path(part), "<i4").tobytes()
         if len(self) < KEPT_ENTRIES and len(part) <= 32:
             self[part] = ids
         return ids
