@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.llm.ranks import rank_within
 from ledgerlake.llm.text_arrays import binary_column, chunks
-from ledgerlake.llm.tokens import WordEncoder
+from ledgerlake.llm.tokens import word_encoder
 
 END_OF_TEXT = 1
 
@@ -37,7 +37,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, window: int = 2048) -> Da
     name = vocabulary.rsplit("/", 1)[-1]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(SparkFiles.get(name))
+        encoder = word_encoder(SparkFiles.get(name))
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 ids, first = encoder.encode(chunk)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from math import inf
 
 import numpy as np
@@ -23,7 +24,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
-KEPT_ENTRIES = 1_000_000
+KEPT_ENTRIES = 600_000
 
 
 class PieceTransducer:
@@ -128,6 +129,12 @@ class _Encoded(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def piece_transducer(path: str) -> PieceTransducer:
+    """One transducer per worker process, so that later tasks know the parts of earlier ones."""
+    return PieceTransducer(path)
+
+
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces``, and ``restored``: whether decoding gives the text back.
 
@@ -140,7 +147,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     name = model.rsplit("/", 1)[-1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(SparkFiles.get(name))
+        transducer = piece_transducer(SparkFiles.get(name))
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
