@@ -11,6 +11,7 @@ neighbouring pieces as they are, which singles out one path.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
@@ -24,7 +25,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
-KEPT_ENTRIES = 600_000
+KEPT_ENTRIES = 1_200_000
 
 
 class PieceTransducer:
@@ -46,7 +47,12 @@ class PieceTransducer:
                         if p.type in (NORMAL, USER_DEFINED) else b"" for p in model.pieces]
         # Where no piece has a space mark after another character, every such place is a cut of all paths.
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.arcs)
-        self.parts = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s:.+)")
+        # So is the place between a letter and a sign that no piece has after a letter.
+        letter = re.compile(r"[^\W\d_]")
+        joined = {pair[1] for pair in self.neighbours if letter.match(pair)}
+        signs = re.escape("".join({"\n", *string.punctuation} - joined))
+        word = rf"{SPACE}*[^\W\d_]+(?=[{signs}])|" if signs else ""
+        self.parts = re.compile(f"{word}{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s:.+)")
         self._stable: dict[tuple[str, str], bool] = {}
         self._encoded = _Encoded(self)
 
@@ -82,17 +88,19 @@ class PieceTransducer:
     def shortest_path(self, text: str) -> list[int]:
         """Ids along the least path through the segmentations of a normalised text."""
         best: list[tuple[float, str]] = [(0.0, "")] + [(inf, "")] * len(text)
+        arcs, states, only_one = self.arcs, self.states, self.kind == BPE
         for start in range(len(text)):
             so_far, before = best[start]
             if so_far == inf:
                 continue
             for end in range(start + 1, len(text) + 1):
                 piece = text[start:end]
-                if piece in self.arcs or end == start + 1:
+                # Only one path of a byte-pair model reaches a place, so a place that is reached needs no other arc.
+                if not (only_one and best[end][0] == 0) and (piece in arcs or end == start + 1):
                     weight = so_far + self._weight(before, piece)
                     if weight < best[end][0]:
                         best[end] = (weight, piece)
-                if piece not in self.states:
+                if piece not in states:
                     break
         ids, end = [], len(text)
         while end:
