@@ -17,9 +17,10 @@ from ledgerlake.functions.dates import epoch_to_timestamp, exchange_date
 
 PAIR = ["source_currency", "target_currency"]
 
+EXACT = "decimal(36,18)"
+
 # JSON value kinds as Spark's variant type names them.
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
 def _is_number(v: Column) -> Column:
@@ -28,13 +29,12 @@ def _is_number(v: Column) -> Column:
 
 # ---------------------------------------------------------------- responses
 
-def accept_responses(responses: DataFrame) -> DataFrame:
-    """One row per fetched response: accepted, or rejected with the first reason that applies.
+def with_rejection_reason(responses: DataFrame) -> DataFrame:
+    """Add ``reason``: why a response is rejected, null if it is accepted.
 
     Reasons in order: 'status' (not 200), 'invalid_json' (null, not JSON or not an
     object), 'error_result' (result is not 'success'), 'no_rates' (rates missing or
-    not an object). Accepted rows carry base_code, quote_time and the count of
-    numeric rates.
+    not an object).
     """
     body = F.try_parse_json(F.col("body"))
     top_type = F.schema_of_variant(body)
@@ -46,7 +46,15 @@ def accept_responses(responses: DataFrame) -> DataFrame:
               F.lit("error_result"))
         .when(~F.coalesce(F.schema_of_variant(rates).startswith("OBJECT"), F.lit(False)), F.lit("no_rates"))
     )
-    staged = responses.select("request_id", "fetched_at", "status_code", "body", reason.alias("reason"))
+    return responses.withColumn("reason", reason)
+
+
+def accept_responses(responses: DataFrame) -> DataFrame:
+    """One row per fetched response: accepted, or rejected with the first reason that applies.
+
+    Accepted rows carry base_code, quote_time and the count of numeric rates.
+    """
+    staged = with_rejection_reason(responses)
     accepted = F.col("reason").isNull()
     parsed = F.try_parse_json(F.col("body"))
     rate_map = F.try_variant_get(parsed, "$.rates", "map<string,variant>")
@@ -65,17 +73,17 @@ def accept_responses(responses: DataFrame) -> DataFrame:
 
 def accepted_bodies(responses: DataFrame) -> DataFrame:
     """The accepted responses with their raw body, for landing and schema profiling."""
-    accepted_ids = accept_responses(responses).where("accepted").select("request_id")
-    return responses.join(accepted_ids, "request_id", "left_semi")
+    return with_rejection_reason(responses).where("reason IS NULL").select(*responses.columns)
 
 
 # ---------------------------------------------------------------- payload fields
 
-def _value_kind(v: Column) -> Column:
+def _value_kind(v: Column, text: Column) -> Column:
+    """Kind of a JSON value; ``text`` is the value as written, since a variant forgets the ".0" of 57.0."""
     t = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(None))
-        .when(t.rlike(_INTEGER_TYPE), F.lit("integer"))
+        .when(t.rlike(_NUMBER_TYPE) & text.rlike(r"^-?[0-9]+$"), F.lit("integer"))
         .when(t.rlike(_NUMBER_TYPE), F.lit("double"))
         .when(t == "STRING", F.lit("string"))
         .when(t.startswith("OBJECT"), F.lit("object"))
@@ -91,12 +99,20 @@ def payload_field_profile(bodies: DataFrame) -> DataFrame:
     'integer', 'double', 'string', 'object', 'boolean' or 'null' (no non-null
     value); other mixes are 'string'.
     """
-    parsed = bodies.select("fetched_at", F.try_parse_json("body").alias("v"))
-    top = parsed.select("fetched_at", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
+    texts = "map<string,string>"
+    parsed = bodies.select("fetched_at", F.try_parse_json("body").alias("v"), F.from_json("body", texts).alias("written"))
+    top = parsed.select("fetched_at", "written",
+                        F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
     rates = parsed.select(
-        "fetched_at", F.explode(F.try_variant_get("v", "$.rates", "map<string,variant>")).alias("code", "value")
-    ).select("fetched_at", F.concat(F.lit("rates."), "code").alias("field"), "value")
-    fields = top.unionByName(rates).select("field", "fetched_at", _value_kind(F.col("value")).alias("kind"))
+        "fetched_at", F.from_json(F.try_element_at("written", F.lit("rates")), texts).alias("written"),
+        F.explode(F.try_variant_get("v", "$.rates", "map<string,variant>")).alias("field", "value"))
+
+    def kinds_of(entries: DataFrame, prefix: str) -> DataFrame:
+        written = F.try_element_at("written", F.col("field"))
+        return entries.select(F.concat(F.lit(prefix), "field").alias("field"), "fetched_at",
+                              _value_kind(F.col("value"), written).alias("kind"))
+
+    fields = kinds_of(top, "").unionByName(kinds_of(rates, "rates."))
     kinds = F.collect_set("kind")
 
     def has(kind: str) -> Column:
@@ -207,7 +223,7 @@ def fx_gold(silver: DataFrame, ordered: bool = True) -> DataFrame:
     """Daily opening rate per pair, the previous observed date's rate and the change.
 
     The previous rate skips missing dates. The change is taken on unrounded rates
-    and then rounded; all three are rounded half up to 4 places.
+    and then rounded; all three are rounded half up to 4 places, in exact decimals.
     """
     daily = first_rate_per_day(silver)
     w = Window.partitionBy(*PAIR).orderBy("exchange_date")
@@ -216,7 +232,7 @@ def fx_gold(silver: DataFrame, ordered: bool = True) -> DataFrame:
         "exchange_date", *PAIR,
         F.round("exchange_rate", 4).alias("exchange_rate"),
         F.round(prev, 4).alias("previous_day_rate"),
-        F.round(F.col("exchange_rate") - prev, 4).alias("rate_variance"),
+        F.round(F.col("exchange_rate").cast(EXACT) - prev.cast(EXACT), 4).cast("double").alias("rate_variance"),
     )
     if ordered:
         gold = gold.orderBy(F.desc("exchange_date"), "target_currency", "source_currency")

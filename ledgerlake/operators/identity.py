@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.text import borrower_key, phone_digits
+from ledgerlake.operators.components import connected_components
 
 MIN_PHONE_DIGITS = 7
 
@@ -13,41 +14,28 @@ def identity_links(loans: DataFrame) -> DataFrame:
     """Edges from each loan to the identifiers it carries: national id, email and phone digits.
 
     Loans sharing an identifier meet at its node, so a link never needs the pairs
-    of loans behind a popular identifier.
+    of loans behind a popular identifier. Blank identifiers link nothing.
     """
     psn = F.trim(F.col("psn"))
     digits = phone_digits(F.col("phone"))
     nodes = F.array_compact(F.array(
-        F.when(psn.isNotNull(), F.concat(F.lit("psn:"), psn)),
-        F.when(F.col("email").isNotNull(), F.concat(F.lit("email:"), F.col("email"))),
+        F.when(psn != "", F.concat(F.lit("psn:"), psn)),
+        F.when(F.trim("email") != "", F.concat(F.lit("email:"), F.col("email"))),
         F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(F.lit("phone:"), digits)),
     ))
     return loans.select("loan_id", F.explode(nodes).alias("node")).distinct()
 
 
-def connected_loans(loans: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_loans(loans: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every loan with the least loan id of its connected group.
 
-    Each round spreads the least label from loans to their identifier nodes and
-    back (two hops); both steps are partial aggregates. Labels are checkpointed
-    every round so the plan does not grow, and the loop stops when no label
-    changes.
+    Loans sort before identifiers, so the least node of a group is a loan.
     """
-    labels = loans.select("loan_id", F.col("loan_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        node_label = edges.join(labels, "loan_id").groupBy("node").agg(F.min("label").alias("node_label"))
-        offered = edges.join(node_label, "node").groupBy("loan_id").agg(F.min("node_label").alias("offered"))
-        updated = labels.join(offered, "loan_id", "left").select(
-            "loan_id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.coalesce(F.col("offered") < F.col("label"), F.lit(False))).alias("_moved"),
-        ).checkpoint()
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-    return labels
+    marked = edges.select(F.concat(F.lit("0"), "loan_id").alias("loan"), F.concat(F.lit("1"), "node").alias("node"))
+    groups = connected_components(marked, "loan", "node").where(F.col("node").startswith("0")).select(
+        F.substring("node", 2, 1 << 20).alias("loan_id"), F.substring("component", 2, 1 << 20).alias("label"))
+    return loans.select("loan_id").distinct().join(groups, "loan_id", "left").select(
+        "loan_id", F.coalesce("label", "loan_id").alias("label"))
 
 
 def borrower_identity_clusters(loans: DataFrame) -> DataFrame:

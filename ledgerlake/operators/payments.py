@@ -89,6 +89,32 @@ def typed_payment_lines(raw: DataFrame) -> DataFrame:
     return type_payments(valid_payment_lines(raw))
 
 
+def reconcile_drops(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per drop file, status and currency: the gateway's lines and amounts, and how much of them silver holds.
+
+    A line reached silver when silver has its payment from the same file or a
+    later one. Every line counts, repeats too; an amount that fails its check
+    adds 0. Lines are summed per payment first, so the join moves one row each.
+    """
+    amount = F.when(payment_check_columns()["amount"], _amount_text().try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    lines = raw.select(
+        F.upper(_t("transaction_id")).alias("transaction_id"), F.lower(_t("loan_reference_id")).alias("loan_reference_id"),
+        "source_file", F.upper(_t("status")).alias("status"), F.upper(_t("currency")).alias("currency"),
+        amount.alias("amount")).groupBy(*KEY, "source_file", "status", "currency").agg(
+        F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    held = silver.select(*KEY, F.col("source_file").alias("held_from"))
+    reached = F.coalesce(F.col("held_from") >= F.col("source_file"), F.lit(False))
+
+    def total(column: str, where=None):
+        value = F.col(column) if where is None else F.when(where, F.col(column)).otherwise(0)
+        return F.sum(value).cast("bigint" if column == "lines" else MONEY)
+
+    return lines.join(held, KEY, "left").groupBy("source_file", "status", "currency").agg(
+        total("lines").alias("gateway_lines"), total("amount").alias("gateway_amount"),
+        total("lines", reached).alias("silver_lines"), total("amount", reached).alias("silver_amount"),
+        total("lines", ~reached).alias("missing_lines"), total("amount", ~reached).alias("missing_amount"))
+
+
 def latest_per_key(typed: DataFrame) -> DataFrame:
     """One row per payment key: greatest source_file, then the greatest row left to right."""
     rest = [c for c in PAYMENT_SILVER_COLUMNS if c not in KEY and c != "source_file"]

@@ -17,5 +17,5 @@ WITH silver AS (
 SELECT exchange_date, source_currency, target_currency,
        round(exchange_rate::VARCHAR::DECIMAL(38,24), 4)::DOUBLE AS exchange_rate,
        round(prev::VARCHAR::DECIMAL(38,24), 4)::DOUBLE AS previous_day_rate,
-       round((exchange_rate - prev)::VARCHAR::DECIMAL(38,24), 4)::DOUBLE AS rate_variance
+       round(exchange_rate::VARCHAR::DECIMAL(36,18) - prev::VARCHAR::DECIMAL(36,18), 4)::DOUBLE AS rate_variance
 FROM daily

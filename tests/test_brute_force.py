@@ -110,7 +110,7 @@ def test_clusters_match_union_find(spark, tables):
     for r in rows:
         digits = "".join(ch for ch in (r.phone or "") if ch.isdigit())
         keys = []
-        if r.psn is not None:
+        if r.psn is not None and r.psn.strip(" "):
             keys.append(("psn", r.psn.strip(" ")))
         if r.email is not None:
             keys.append(("email", r.email))

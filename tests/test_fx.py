@@ -147,3 +147,44 @@ def test_pinned_profile_reports_drift(spark, workdir):
     got = {r.field: r.change for r in drift.collect()}
     assert got["rates.XCG"] == "new" and got["rates.HRK"] == "vanished"
     assert got["rates.PHP"] == "retyped" and got["rates.USD"] == "same"
+
+
+def test_change_is_rounded_on_the_exact_decimal_value(spark):
+    rows = [("USD", ts("2024-01-01 00:00:01"), "EUR", 0.779489), ("USD", ts("2024-01-02 00:00:01"), "EUR", 0.780539)]
+    assert fx.fx_gold(spark.createDataFrame(rows, SILVER)).first().rate_variance == 0.0011
+
+
+def test_a_number_with_a_point_is_a_double(spark):
+    # A made-up payload for the test.
+    body = '{"result":"success","time":1,"rates":{"PHP":57.0,"USD":1}}'
+    bodies = spark.createDataFrame([(ts("2024-01-01 10:00:00"), body)], "fetched_at timestamp, body string")
+    kinds = {r.field: r.value_type for r in fx.payload_field_profile(bodies).collect()}
+    assert kinds == {"result": "string", "time": "integer", "rates": "object", "rates.PHP": "double", "rates.USD": "integer"}
+
+
+def test_rejected_responses_of_every_wave_are_kept(spark, workdir):
+    # Made-up responses for the test: two waves with one rejected request each, the first sent again.
+    from ledgerlake.plans.fx_job import FxLayout, land_responses
+
+    layout = FxLayout(workdir)
+    schema = "request_id bigint, fetched_at timestamp, status_code int, body string"
+    for wave in ([1], [1, 2]):
+        rows = [(k, ts("2024-01-01 10:00:00"), 503, "busy") for k in wave]
+        land_responses(spark, spark.createDataFrame(rows, schema), layout).count()
+    assert sorted(r.request_id for r in spark.read.parquet(layout.rejected).collect()) == [1, 2]
+
+
+def test_a_date_in_the_file_wins_over_the_folder(spark, workdir):
+    # A made-up file whose folder names another day.
+    from pathlib import Path
+
+    from ledgerlake.schemas import FX_LANDED_SCHEMA
+    from ledgerlake.streaming.ingest import drain_available, json_lines_bronze
+
+    folder = Path(workdir, "in", "landing_date=2024-01-02")
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text('{"file_path":"a","landing_date":"2024-01-01","result":"error"}\n')
+    spark.sql("CREATE DATABASE IF NOT EXISTS landing_test")
+    drain_available(json_lines_bronze(spark, f"{workdir}/in", FX_LANDED_SCHEMA), "landing_test.bronze",
+                    f"{workdir}/bronze", f"{workdir}/checkpoint")
+    assert str(spark.table("landing_test.bronze").first().landing_date) == "2024-01-01"

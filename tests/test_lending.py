@@ -206,7 +206,7 @@ def test_identity_clusters_follow_chains(spark):
            for r in identity.borrower_identity_clusters(loans).collect()}
     assert got["a"] == got["b"] == got["c"] == ("a", 3, 2)
     assert got["d"] == ("d", 1, 1)
-    assert got["e"] == got["f"] == ("e", 2, 2)
+    assert got["e"] == ("e", 1, 1) and got["f"] == ("f", 1, 1)  # a blank id is missing
 
 
 def test_fx_translation_of_the_open_book(spark):
@@ -243,3 +243,24 @@ def test_clusters_with_a_hot_identifier(spark):
     singles = [k for k, v in a.items() if v[1] == 1]
     assert all(int(k[1:]) % 3 != 0 for k in singles)
     assert sum(1 for v in a.values() if v[0] == "L0000") == 100
+
+
+def test_a_chain_of_500_loans_is_one_cluster(spark):
+    # Made-up loans: neighbours share an e-mail or a national id in turn; blank ids link nothing.
+    links = [(f"loan{k:03d}", f"{(k + 1) // 2}-id" if k % 2 else " ", f"m{k // 2}@example.com") for k in range(500)]
+    rows = [(a, b if k % 2 else f"{k // 2}-id", c, None) for k, (a, b, c) in enumerate(links)] + [
+        ("zz1", " ", None, None), ("zz2", " ", None, None)]
+    loans = spark.createDataFrame(rows, "loan_id string, psn string, email string, phone string")
+    labels = {r.loan_id: r.label for r in identity.connected_loans(loans, identity.identity_links(loans)).collect()}
+    assert set(labels.values()) == {"loan000", "zz1", "zz2"} and len(labels) == 502
+
+
+def test_lines_that_never_reached_silver_are_missing(spark):
+    # Made-up drop lines: one payment in silver from a later file, one that silver lacks.
+    columns = "transaction_id string, loan_reference_id string, amount string, currency string, status string, source_file string"
+    raw = spark.createDataFrame([("T1", "a", "1.50", "php", "SETTLED", "f1"), ("T1", "a", "1.50", "PHP", "settled ", "f1"),
+                                 ("T2", "a", "2.00", "PHP", "SETTLED", "f1"), ("T3", "a", "x", "PHP", None, "f1")],
+                                columns).selectExpr("*", "'2024-01-01 10:00:00' AS transaction_timestamp")
+    silver = spark.createDataFrame([("T1", "a", "f2")], "transaction_id string, loan_reference_id string, source_file string")
+    got = {r.status: tuple(map(float, r[3:])) for r in payments.reconcile_drops(raw, silver).collect()}
+    assert got == {"SETTLED": (3, 5.0, 2, 3.0, 1, 2.0), None: (1, 0, 0, 0, 1, 0)}

@@ -27,7 +27,7 @@ def folder(request, data_root) -> str:
 
 @pytest.mark.parametrize("name", sorted(oracle_statements()))
 def test_matches_duckdb(spark, folder, name):
-    job = getattr(batch_jobs, name, None) or getattr(io_jobs, name)
+    job = getattr(io_jobs, name, None) or getattr(batch_jobs, name)
     df = job(spark, folder)
     cols = df.columns
     got = spark_rows(df, cols)
