@@ -137,9 +137,10 @@ def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, in
     links already connect is passed over, so the links are fewer than the documents.
     """
     ids = np.array(members["doc_id"])
-    chunk = next(chunks(pa.array(members["text"], pa.string()), 1 << 62))
-    shingles, first = shingle_sets(chunk, width)
-    sizes, registers = np.diff(first), sketches(shingles, first)
+    parts = [shingle_sets(chunk, width) for chunk in chunks(pa.array(members["text"], pa.string()))]
+    registers = np.concatenate([sketches(*part) for part in parts])
+    shingles, sizes = np.concatenate([part[0] for part in parts]), np.concatenate([np.diff(part[1]) for part in parts])
+    first = np.append(0, np.cumsum(sizes))
     side = np.array(members["block"]) == members["low"][0]
     one = np.flatnonzero(side)
     other = one if members["low"][0] == members["high"][0] else np.flatnonzero(~side)

@@ -151,13 +151,14 @@ def _every_passage(length: int):
         if table is None or not table.num_rows:
             return
         digit, doc, start = (table.column(name).to_numpy() for name in ("digit", "doc_id", "start"))
-        texts = table.column("text").to_pylist()
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        passages = sizes - length + 1
-        run = np.repeat(np.arange(len(sizes)), passages)
-        step = np.arange(len(run)) - np.repeat(np.cumsum(passages) - passages, passages)
-        prints = Fingerprints(np.frombuffer(b"".join(texts), np.uint8)).of_length(length)
-        prints = prints[(np.cumsum(sizes) - sizes)[run] + step] + mix(digit[run].view(np.uint64))
+        parts = []
+        for chunk in chunks(pa.concat_arrays(table.column("text").chunks)):
+            passages = np.diff(chunk.bounds) - length + 1
+            run = np.repeat(np.arange(len(chunk)), passages)
+            step = np.arange(len(run)) - np.repeat(np.cumsum(passages) - passages, passages)
+            parts.append((chunk.first + run, step, Fingerprints(chunk.data).of_length(length)[chunk.bounds[run] + step]))
+        run, step, prints = map(np.concatenate, zip(*parts))
+        prints = prints + mix(digit[run].view(np.uint64))
         doc, start = doc[run], start[run] + step
         order = np.lexsort((start, doc, prints))
         again = order[1:][prints[order[1:]] == prints[order[:-1]]]

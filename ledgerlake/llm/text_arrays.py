@@ -110,8 +110,8 @@ class Chunk:
 
 
 def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a string column into chunks of whole texts."""
-    column = column.fill_null("").cast(pa.large_binary())
+    """Cut a string or binary column into chunks of whole texts."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)

@@ -8,7 +8,6 @@ encoded whole by the tokenizer itself.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -134,9 +133,3 @@ class WordEncoder:
                 parts[k] = np.array(self.tokenizer.encode(one, add_special_tokens=False).ids, np.uint32)
             ids, first = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(part) for part in parts])])
         return ids, first
-
-
-@lru_cache(maxsize=1)
-def word_encoder(vocabulary: str) -> WordEncoder:
-    """One encoder per worker process, so that later tasks know the words of earlier ones."""
-    return WordEncoder(vocabulary)
