@@ -25,6 +25,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+UNKNOWN_WEIGHT = 1e6  # of a character that no piece holds; more than any path of pieces
 KEPT_ENTRIES = 1_200_000
 
 
@@ -40,8 +41,8 @@ class PieceTransducer:
             raise ValueError("only unigram and byte-pair models that keep characters as they are can be compiled")
         self.arcs = {p.piece: (k, p.score) for k, p in enumerate(model.pieces) if p.type in (NORMAL, USER_DEFINED)}
         self.bytes = {int(p.piece[1:-1], 16): k for k, p in enumerate(model.pieces) if p.type == BYTE}
-        # The states of the transducer: what may be read on the way to the end of a piece.
-        self.states = {piece[:k] for piece in self.arcs for k in range(1, len(piece) + 1)}
+        # The states of the transducer: what may be read on the way to the end of a piece, and whether it is one.
+        self.states = {piece[:k]: piece[:k] in self.arcs for piece in self.arcs for k in range(1, len(piece) + 1)}
         self.neighbours = {piece[k:k + 2] for piece in self.arcs for k in range(len(piece) - 1)}
         self.written = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode()
                         if p.type in (NORMAL, USER_DEFINED) else b"" for p in model.pieces]
@@ -52,7 +53,10 @@ class PieceTransducer:
         joined = {pair[1] for pair in self.neighbours if letter.match(pair)}
         signs = re.escape("".join({"\n", *string.punctuation} - joined))
         word = rf"{SPACE}*[^\W\d_]+(?=[{signs}])|" if signs else ""
-        self.parts = re.compile(f"{word}{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s:.+)")
+        # A sign that no piece joins to anything, such as a line end, is a part of its own.
+        alone = re.escape("".join(sorted({"\n", *string.punctuation} - set("".join(self.neighbours)))))
+        lone = f"|[{alone}]" if alone else ""
+        self.parts = re.compile(f"{word}{SPACE}*[^{SPACE}{alone}]+|{SPACE}+{lone}" if apart else r"(?s:.+)")
         self._stable: dict[tuple[str, str], bool] = {}
         self._encoded = _Encoded(self)
 
@@ -74,40 +78,68 @@ class PieceTransducer:
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _weight(self, before: str, piece: str) -> float:
-        """Weight of the arc for ``piece`` after the arc for ``before``."""
-        if self.kind == UNIGRAM:
-            return -self.arcs[piece][1] if piece in self.arcs else 1e6
-        stable = self._stable.get((before, piece))
-        if stable is None:
-            stable = self._merged(before + piece) == [x for x in (before, piece) if x]
-            if len(self._stable) < KEPT_ENTRIES:
-                self._stable[before, piece] = stable
-        return 0.0 if stable else inf
+    def _finite(self, before: str, piece: str) -> bool:
+        """Whether a byte-pair model has an arc of finite weight for ``piece`` after the arc for ``before``."""
+        stable = self._merged(before + piece) == [x for x in (before, piece) if x]
+        if len(self._stable) < KEPT_ENTRIES:
+            self._stable[before, piece] = stable
+        return stable
+
+    def _ends(self, text: str, start: int) -> list[int]:
+        """Where the arcs from a place in the text lead, the nearest place first."""
+        ends, states = [start + 1], self.states
+        if text[start:start + 1] in states:
+            for end in range(start + 2, len(text) + 1):
+                whole = states.get(text[start:end])
+                if whole:
+                    ends.append(end)
+                elif whole is None:
+                    break
+        return ends
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids along the least path through the segmentations of a normalised text."""
+        path = self._least_sum(text) if self.kind == UNIGRAM else self._only_finite(text)
+        ids = []
+        for piece in path:
+            ids += [self.arcs[piece][0]] if piece in self.arcs else [self.bytes[b] for b in piece.encode()]
+        return ids
+
+    def _least_sum(self, text: str) -> list[str]:
         best: list[tuple[float, str]] = [(0.0, "")] + [(inf, "")] * len(text)
-        arcs, states, only_one = self.arcs, self.states, self.kind == BPE
         for start in range(len(text)):
-            so_far, before = best[start]
-            if so_far == inf:
-                continue
-            for end in range(start + 1, len(text) + 1):
+            so_far = best[start][0]
+            for end in self._ends(text, start):
                 piece = text[start:end]
-                # Only one path of a byte-pair model reaches a place, so a place that is reached needs no other arc.
-                if not (only_one and best[end][0] == 0) and (piece in arcs or end == start + 1):
-                    weight = so_far + self._weight(before, piece)
-                    if weight < best[end][0]:
-                        best[end] = (weight, piece)
-                if piece not in states:
-                    break
-        ids, end = [], len(text)
+                weight = so_far - self.arcs[piece][1] if piece in self.arcs else so_far + UNKNOWN_WEIGHT
+                if weight < best[end][0]:
+                    best[end] = (weight, piece)
+        path, end = [], len(text)
         while end:
-            piece = best[end][1]
-            ids += [self.arcs[piece][0]] if piece in self.arcs else [self.bytes[b] for b in reversed(piece.encode())]
-            end -= len(piece)
-        return ids[::-1]
+            path.append(best[end][1])
+            end -= len(path[-1])
+        return path[::-1]
+
+    def _only_finite(self, text: str) -> list[str]:
+        """The path of a byte-pair model, found depth first by long pieces.
+
+        All finite paths weigh nothing, and only one leads to each place, so the
+        search enters no place twice and may stop at the end of the text.
+        """
+        path, at, known = [""], 0, self._stable
+        untried = [self._ends(text, 0)]
+        while at < len(text):
+            if not untried[-1]:
+                untried.pop()
+                at -= len(path.pop())
+                continue
+            piece = text[at:untried[-1].pop()]
+            finite = known.get((path[-1], piece))
+            if finite or finite is None and self._finite(path[-1], piece):
+                path.append(piece)
+                at += len(piece)
+                untried.append(self._ends(text, at))
+        return path[1:]
 
     def encode(self, text: str) -> bytes:
         """Piece ids as little-endian 32-bit integers."""
