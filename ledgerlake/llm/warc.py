@@ -25,6 +25,7 @@ from ledgerlake.sources.tables import bounded_broadcast
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
+UNPACKED_BYTES = 1 << 14  # at a time, so that little of the next records is copied along
 RECORD_ID = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -102,43 +103,39 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100,
 
 def _records_from(source: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     """The unpacked records whose gzip member starts in ``start`` to ``end``."""
-    at, buffer = start, b""
+    buffer, at, offset = b"", 0, start  # the buffer begins at this offset of the file
     source.seek(start)
-    while at < end:
+    while offset + at < end:
         # Between records this finds the next one at once; at the start of a split it passes over the rest of a record.
-        found = buffer.find(MAGIC)
+        found = buffer.find(MAGIC, at)
         if found < 0:
-            kept = buffer[-2:]
-            at += len(buffer) - len(kept)
+            at = max(at, len(buffer) - 2)
             more = source.read(READ_BYTES)
             if not more:
                 return
-            buffer = kept + more
+            buffer, at, offset = buffer[at:] + more, 0, offset + at
             continue
-        at, buffer = at + found, buffer[found:]
-        if at >= end:
+        at = found
+        if offset + at >= end:
             return
-        member, parts, data = zlib.decompressobj(31), [], buffer
-        used, valid = 0, True
+        member, parts, head, used, valid = zlib.decompressobj(31), [], b"", at, True
         while valid and not member.eof:
+            if used == len(buffer):
+                buffer += source.read(READ_BYTES)
+            data = buffer[used:used + UNPACKED_BYTES]
             try:
                 parts.append(member.decompress(data))
             except zlib.error:
                 valid = False
                 break
             used += len(data)
-            head = b"".join(parts[:8])[:5]
-            valid = b"WARC/".startswith(head)
-            if valid and not member.eof:
-                data = source.read(READ_BYTES)
-                buffer += data
-                valid = bool(data)
+            head = (head + parts[-1][:5])[:5]
+            valid = bool(data) and b"WARC/".startswith(head)
         if valid:
             yield b"".join(parts)
-            step = used - len(member.unused_data)
+            at = used - len(member.unused_data)
         else:
-            step = 1
-        at, buffer = at + step, buffer[step:]
+            at += 1
 
 
 def read_archives(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
