@@ -185,12 +185,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, whole_characters:
     text = docs.columns.index("text")
     slices = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = _suffix_entries(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), length, slices)
-    found = store(entries.repartition("slice").mapInArrow(
+    # With a stated number of partitions adaptive execution merges none, so a task holds a slice or a few.
+    found = store(entries.repartition(slices, "slice").mapInArrow(
         _second_digit(length), "doc_id long, start long, end long, digit long"), "passage-runs")
     runs = found.where("digit IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "digit")).alias("runs"))
     left = docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
     under = left.mapInArrow(_texts_under, "digit long, doc_id long, start long, text binary")
-    late = under.repartition("digit").mapInArrow(_every_passage(length), "doc_id long, start long, end long")
+    late = under.repartition(slices, "digit").mapInArrow(_every_passage(length), "doc_id long, start long, end long")
     spans = found.where("digit IS NULL").drop("digit").union(late).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
