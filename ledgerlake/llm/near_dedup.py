@@ -26,6 +26,7 @@ MANTISSA_BITS = 10
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SOURCES = np.random.default_rng(7).integers(0, BUCKETS, (256, BUCKETS))
 SHINGLES_PER_BLOCK = 1 << 19
+PAIRS_AT_ONCE = 1 << 17
 
 
 def shingle_sets(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +146,6 @@ def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, in
     one = np.flatnonzero(side)
     other = one if members["low"][0] == members["high"][0] else np.flatnonzero(~side)
     root = list(range(len(ids)))
-    sets: dict[int, set] = {}
 
     def top(k: int) -> int:
         while root[k] != k:
@@ -154,8 +154,9 @@ def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, in
         return k
 
     links = []
-    for start in range(0, len(one), 256):
-        rows = one[start:start + 256]
+    step = max(1, PAIRS_AT_ONCE // max(1, len(other)))
+    for start in range(0, len(one), step):
+        rows = one[start:start + step]
         estimate = estimated_similarity(registers[rows], registers[other], sizes[rows], sizes[other])
         small = np.minimum(sizes[rows][:, None], sizes[other][None, :])
         large = np.maximum(sizes[rows][:, None], sizes[other][None, :])
@@ -163,16 +164,15 @@ def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, in
         likely = (estimate >= percent / 100 - slack) & (100 * small >= percent * large)
         if other is one:
             likely &= other[None, :] > rows[:, None]
+        joined = np.array([top(k) for k in range(len(ids))])
+        likely &= joined[rows][:, None] != joined[other][None, :]
         a, b = np.nonzero(likely)
         order = np.argsort(-estimate[a, b], kind="stable")
         for x, y in zip(rows[a[order]].tolist(), other[b[order]].tolist()):
             if top(x) == top(y):
                 continue
-            for k in (x, y):
-                if k not in sets:
-                    sets[k] = set(shingles[first[k]:first[k + 1]].tolist())
-            common = len(sets[x] & sets[y])
-            if 100 * common >= percent * (len(sets[x]) + len(sets[y]) - common):
+            common = len(np.intersect1d(shingles[first[x]:first[x + 1]], shingles[first[y]:first[y + 1]], assume_unique=True))
+            if 100 * common >= percent * (sizes[x] + sizes[y] - common):
                 root[top(x)] = top(y)
                 links.append((int(ids[x]), int(ids[y])))
     return links
