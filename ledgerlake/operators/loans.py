@@ -152,8 +152,8 @@ def loans_silver(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def latest_extract(extracts: DataFrame) -> DataFrame:
     """Rows of the newest extract only (greatest extract_file in text order)."""
-    newest = extracts.agg(F.max("extract_file").alias("extract_file"))
-    return extracts.join(F.broadcast(newest), "extract_file", "left_semi").select(*extracts.columns)
+    newest = extracts.agg(F.max("extract_file")).first()[0]
+    return extracts.where(F.col("extract_file") == F.lit(newest))  # reaches the scan, which skips row groups
 
 
 # ---------------------------------------------------------------- checks on the delivered text

@@ -43,7 +43,7 @@ def default_risk_model(loans: DataFrame, new_loans: DataFrame, state: DataFrame,
     holdout = data.where((F.col("origination_date") >= start) & (F.col("origination_date") <= end))
     stages = [
         Imputer(inputCols=NUMERIC, outputCols=[f"{c}_f" for c in NUMERIC], strategy="median"),
-        *[StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL],
+        StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_f" for c in NUMERIC], outputCol="numeric"),
@@ -52,7 +52,8 @@ def default_risk_model(loans: DataFrame, new_loans: DataFrame, state: DataFrame,
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                            maxIter=100),
     ]
-    labelled = train.withColumn("label", F.col("defaulted").cast("double"))
+    labelled = train.withColumn("label", F.col("defaulted").cast("double")).persist()  # every stage reads it
     model = Pipeline(stages=stages).fit(labelled)
+    labelled.unpersist()
     scored = model.transform(holdout.withColumn("label", F.col("defaulted").cast("double")))
     return scored.select("loan_id", vector_to_array("probability")[1].alias("default_probability"), "defaulted")
