@@ -177,11 +177,11 @@ def fx_silver_rows(bronze: DataFrame, processed_at: Column | None = None) -> Dat
     return rows.withColumn("silver_processing_timestamp", stamp)
 
 
-def payloads_without_rows(bronze: DataFrame) -> int:
-    """How many payloads give no silver row: null or empty rates, or only null values."""
+def gives_no_rows(bronze: DataFrame) -> Column:
+    """Whether a payload gives no silver row: null or empty rates, or only null values."""
     rates = rates_as_map(F.col("rates"), bronze.schema["rates"].dataType)
     kept = F.coalesce(F.size(F.filter(F.map_values(rates), lambda v: v.isNotNull())), F.lit(0))
-    return bronze.where(kept == 0).count()
+    return kept == 0
 
 
 def fx_quotes(landed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The lending job: loan extracts and payment drops -> bronze -> silver -> gold marts, for one environment.
 
 Bronze appends each new file's lines through a checkpointed file stream.
-Silver upserts each micro-batch of bronze into keyed tables (latest delivery
-wins) and quarantines lines that fail validation. Gold rebuilds every mart from
+Silver appends the winners of each micro-batch of bronze (the latest delivery of
+a key counts) and quarantines lines that fail validation. Gold rebuilds every mart from
 silver, publishing each as a new version behind a view so readers never see a
 half-written mart, and then runs the declared data tests.
 """
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ledgerlake.operators import fx, loans, marts, payments, quality
 from ledgerlake.schemas import LOAN_SILVER_COLUMNS, PAYMENT_SILVER_COLUMNS
 from ledgerlake.session import ensure_utc
-from ledgerlake.sources.catalog import DEFAULT_ENVIRONMENT, bind_table, ensure_layer, overwrite_table, publish_table
-from ledgerlake.streaming.ingest import drain_available, loan_extracts_bronze, path_exists, payment_drops_bronze
-from ledgerlake.streaming import collections
-from ledgerlake.streaming.merge import PART, KeyedTable
+from ledgerlake.sources.catalog import DEFAULT_ENVIRONMENT, ensure_layer, overwrite_table, publish_table
+from ledgerlake.streaming.deliveries import DeliveryTable
+from ledgerlake.streaming.ingest import drain_available, loan_extracts_bronze, payment_drops_bronze
 
 GOLD_TABLES = ["fx_gold_daily_rates", "dim_currency", "dim_date", "dim_borrower", "fct_new_loans",
                "fct_collections_daily", "fct_settlements"]
@@ -44,31 +43,20 @@ class LendingLayout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/{self.environment}/_checkpoints/{name}"
 
-    def staging(self, name: str) -> str:
-        return f"{self.root}/{self.environment}/_staging/{name}"
-
     def quarantine(self, name: str) -> str:
         return f"{self.root}/{self.environment}/quarantine/{name}"
 
 
-def loan_table(layout: LendingLayout) -> KeyedTable:
-    """Silver loans keyed by loan id, partitioned by origination month."""
+def loan_table(layout: LendingLayout) -> DeliveryTable:
+    """Silver loans keyed by loan id."""
     order = ["extract_file"] + [c for c in LOAN_SILVER_COLUMNS if c not in ("loan_id", "extract_file")]
-    return KeyedTable(layout.path("silver", "loans_keyed"), ["loan_id"], order, "origination_date")
-
-
-def payment_table(layout: LendingLayout) -> KeyedTable:
-    """Silver payments keyed by (transaction_id, loan_reference_id), partitioned by payment month."""
-    return collections.payment_table(layout.path("silver", "payments_keyed"))
+    return DeliveryTable(layout.path("silver", "loan_deliveries"), ["loan_id"], order)
 
 
-def _expose(spark: SparkSession, view: str, table: KeyedTable, cols: list[str], schema: T.StructType) -> None:
-    """A catalog view over a keyed table's files (an empty one until the first rows land)."""
-    if not path_exists(spark, table.path):
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(PART).parquet(table.path)
-    bind_table(spark, view, table.path)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(cols)} FROM parquet.`{table.path}` "
-              f"WHERE {table.key[0]} IS NOT NULL")
+def payment_table(layout: LendingLayout) -> DeliveryTable:
+    """Silver payments keyed by (transaction_id, loan_reference_id)."""
+    order = ["source_file"] + [c for c in PAYMENT_SILVER_COLUMNS if c not in (*payments.KEY, "source_file")]
+    return DeliveryTable(layout.path("silver", "payment_deliveries"), payments.KEY, order)
 
 
 # ---------------------------------------------------------------- bronze
@@ -99,8 +87,7 @@ def merge_loans(spark: SparkSession, raw_lines: DataFrame, lookup: DataFrame, la
         tag = f"{batch_id:012d}"
         typed.where(F.col("quarantine_reason").isNotNull()).select("raw.*", "extract_file", "quarantine_reason") \
             .write.mode("overwrite").parquet(f"{layout.quarantine('loans')}/batch={tag}")
-        table.merge(spark, typed.where(F.col("quarantine_reason").isNull()).select(*LOAN_SILVER_COLUMNS),
-                    layout.staging(f"loans-{tag}"))
+        table.append(typed.where(F.col("quarantine_reason").isNull()), batch_id)
 
     query = raw_lines.writeStream.foreachBatch(apply).option("checkpointLocation", layout.checkpoint("silver_loans")) \
         .trigger(availableNow=True).start()
@@ -116,7 +103,7 @@ def merge_payments(spark: SparkSession, raw_lines: DataFrame, layout: LendingLay
         tag = f"{batch_id:012d}"
         payments.payment_rejects(batch).write.mode("overwrite").parquet(
             f"{layout.quarantine('payments')}/batch={tag}")
-        table.merge(spark, payments.typed_payment_lines(batch), layout.staging(f"payments-{tag}"))
+        table.append(payments.typed_payment_lines(batch), batch_id)
 
     query = raw_lines.writeStream.foreachBatch(apply) \
         .option("checkpointLocation", layout.checkpoint("silver_payments")).trigger(availableNow=True).start()
@@ -139,11 +126,14 @@ def silver_payments(spark: SparkSession, layout: LendingLayout) -> DataFrame:
 
 def expose_silver(spark: SparkSession, layout: LendingLayout, loan_schema: T.StructType,
                   payment_schema: T.StructType) -> None:
-    """Catalog views <env>_silver.loans and .payments over the keyed tables."""
-    _expose(spark, layout.table("silver", "loans"), loan_table(layout), LOAN_SILVER_COLUMNS,
-            T.StructType(loan_schema.fields + [T.StructField(PART, T.StringType())]))
-    _expose(spark, layout.table("silver", "payments"), payment_table(layout), PAYMENT_SILVER_COLUMNS,
-            T.StructType(payment_schema.fields + [T.StructField(PART, T.StringType())]))
+    """Publish the current rows as <env>_silver.loans and .payments (empty until the first rows land).
+
+    They are resolved and written once here, so the marts that follow scan plain files.
+    """
+    for name, rows, schema in (("loans", silver_loans(spark, layout), loan_schema),
+                               ("payments", silver_payments(spark, layout), payment_schema)):
+        publish_table(spark, spark.createDataFrame([], schema) if rows is None else rows,
+                      layout.table("silver", name), layout.root)
 
 
 # ---------------------------------------------------------------- batch silver load

@@ -1,4 +1,4 @@
-"""Keyed upserts into Parquet tables from micro-batches.
+"""Keyed upserts that also tell which months they change, for totals that follow a table.
 
 Parquet has no MERGE. A keyed table is stored partitioned by a time column of
 its rows (payment month, origination month), so new deliveries land in a few
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ledgerlake.streaming.deliveries import latest_per_key
 from ledgerlake.streaming.ingest import path_exists
 
 PART = "_part"
@@ -61,9 +62,7 @@ class KeyedTable:
         return current.where(F.col(self.key[0]).isNotNull())
 
     def latest(self, rows: DataFrame) -> DataFrame:
-        rest = [c for c in self.order if c not in self.key]
-        best = F.max(F.struct(*rest)).alias("_w")
-        return rows.groupBy(*self.key).agg(best).select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in rest])
+        return latest_per_key(rows, self.key, self.order)
 
     def merge(self, spark: SparkSession, rows: DataFrame, staging: str,
               track: list | None = None) -> DataFrame | None:

@@ -60,7 +60,7 @@ def test_fx_job_waves_equal_one_run_and_late_quotes_count(spark, workdir):
     assert spark.table("dev_finance_silver.exchange_rates").count() == 12
     rejected = spark.read.parquet(f"{workdir}/waves/dev_finance/quarantine/fx_responses").collect()
     assert [(r.request_id, r.reason) for r in rejected] == [(4, "status")]
-    assert fx.payloads_without_rows(bronze) == 1
+    assert bronze.where(fx.gives_no_rows(bronze)).count() == 1
 
 
 def _write_landed(spark, rows, folder):
