@@ -34,8 +34,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    copies = store(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"), "near-copies")
+    """The first document of each group of near-duplicates, which share at least 80 percent of their word shingles."""
+    copies = store(near_duplicate_groups(docs, percent=80).where(~F.col("kept")).select("doc_id"), "near-copies")
     return docs.join(bounded_broadcast(copies, 1_000_000), "doc_id", "left_anti").select(*docs.columns)
 
 

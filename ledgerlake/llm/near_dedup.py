@@ -11,6 +11,8 @@ start, so any number of copies costs one sketch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import ceil, log, log1p, prod
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,34 @@ from ledgerlake.llm.storage import store
 from ledgerlake.llm.text_arrays import LOWER, Chunk, Fingerprints, chunks, mix, owners, windows_of
 from ledgerlake.operators.components import connected_components
 
-BANDS, ROWS = 24, 6  # a pair at 0.85 misses all bands once in 80,000 times
-BUCKETS = BANDS * ROWS
+MISSED = 1 / 80_000  # of the pairs right at the threshold, those that may share no band
+MOST_BUCKETS = 150
 MANTISSA_BITS = 10
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_SOURCES = np.random.default_rng(7).integers(0, BUCKETS, (256, BUCKETS))
 SHINGLES_PER_BLOCK = 1 << 19
 PAIRS_AT_ONCE = 1 << 17
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands a sketch has for a threshold, and how many registers each band.
+
+    Longer bands bring fewer unlike sets together but need more of them, so they
+    are as long as ``MOST_BUCKETS`` allows; a low threshold may take more.
+    """
+    similarity = min(percent, 99) / 100
+    for rows in range(MOST_BUCKETS, 0, -1):
+        bands = ceil(log(MISSED) / log1p(-similarity ** rows))
+        if bands * rows <= MOST_BUCKETS:
+            return bands, rows
+    return bands, 1
+
+
+@lru_cache
+def _sources(buckets: int) -> np.ndarray:
+    """For each bucket the others from which it borrows, in order."""
+    return np.random.default_rng(7).integers(0, buckets, (256, buckets))
+
+
 def shingle_sets(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts, text by text in rising order, and where each text's begin.
 
@@ -53,24 +74,24 @@ def shingle_sets(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(text[new], np.arange(len(chunk) + 1))
 
 
-def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+def sketches(shingles: np.ndarray, first: np.ndarray, buckets: int) -> np.ndarray:
     """One row of registers per set: leading zeros and mantissa of the least hash in each bucket.
 
     An empty bucket borrows from others in an order that is the same for all
     sets, so each register still agrees with the probability of the similarity.
     """
     sets = len(first) - 1
-    least = np.full(sets * BUCKETS, _EMPTY)
-    bucket = ((shingles >> np.uint64(32)) * np.uint64(BUCKETS)) >> np.uint64(32)
-    np.minimum.at(least, owners(first) * BUCKETS + bucket.astype(np.int64), mix(shingles ^ np.uint64(0x5BD1E995)))
-    least = least.reshape(sets, BUCKETS)
+    least = np.full(sets * buckets, _EMPTY)
+    bucket = ((shingles >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    np.minimum.at(least, owners(first) * buckets + bucket.astype(np.int64), mix(shingles ^ np.uint64(0x5BD1E995)))
+    least = least.reshape(sets, buckets)
     zeros = np.uint64(64) - np.frexp(least.astype(np.float64))[1].clip(1, 64).astype(np.uint64)
     mantissa = (least << np.minimum(zeros + np.uint64(1), np.uint64(63))) >> np.uint64(64 - MANTISSA_BITS)
     registers = ((zeros << np.uint64(MANTISSA_BITS)) | mantissa).astype(np.uint16)
     own = least != _EMPTY
     filled = own.copy()
     rows = np.flatnonzero(own.any(axis=1) & ~own.all(axis=1))
-    for source in _SOURCES:
+    for source in _sources(buckets):
         take = ~filled[rows] & own[rows][:, source]
         registers[rows] = np.where(take, registers[rows][:, source], registers[rows]) if take.any() else registers[rows]
         filled[rows] |= take
@@ -80,12 +101,13 @@ def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return registers
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
+def band_keys(registers: np.ndarray, bands: int) -> np.ndarray:
     """One key per set and band."""
-    bands = registers.reshape(len(registers), ROWS, BANDS).astype(np.uint64)
-    total = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(registers), BANDS)).copy()
-    for row in range(ROWS):
-        total = mix(total + bands[:, row])
+    rows = registers.shape[1] // bands
+    parts = registers.reshape(len(registers), rows, bands).astype(np.uint64)
+    total = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(registers), bands)).copy()
+    for row in range(rows):
+        total = mix(total + parts[:, row])
     return total
 
 
@@ -94,14 +116,14 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
 
     Two unrelated registers agree when their zero counts and their mantissas do.
     """
-    agree = np.zeros((len(a), len(b)), np.float32)
-    for k in range(BUCKETS):
+    agree, buckets = np.zeros((len(a), len(b)), np.float32), a.shape[1]
+    for k in range(buckets):
         agree += a[:, k, None] == b[None, :, k]
-    agree /= BUCKETS
+    agree /= buckets
     levels = np.arange(40)
 
     def zero_counts(size: np.ndarray) -> np.ndarray:
-        load = np.maximum(size / BUCKETS, 1)[:, None]
+        load = np.maximum(size / buckets, 1)[:, None]
         below = (1 - 2.0 ** -levels) ** load
         return np.diff(below, axis=1, append=1)
 
@@ -109,8 +131,10 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return (agree - chance) / (1 - chance)
 
 
-def _fingerprint_documents(docs: DataFrame, width: int) -> DataFrame:
+def _fingerprint_documents(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """Per document: the size of its shingle set, a 128-bit digest of the set, and its band keys."""
+    bands, rows = banding(percent)
+
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
@@ -120,10 +144,10 @@ def _fingerprint_documents(docs: DataFrame, width: int) -> DataFrame:
                     sums = np.zeros(len(shingles) + 1, np.uint64)
                     np.cumsum(mix(shingles ^ np.uint64(salt)), out=sums[1:])
                     digests.append((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
-                keys = band_keys(sketches(shingles, first)).view(np.int64)
+                keys = band_keys(sketches(shingles, first, bands * rows), bands).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, len(chunk)), pa.array(np.diff(first)), *map(pa.array, digests),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * bands),
                                               pa.array(keys.ravel()))],
                     ["doc_id", "n_shingles", "digest_a", "digest_b", "bands"])
 
@@ -139,7 +163,8 @@ def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, in
     """
     ids = np.array(members["doc_id"])
     parts = [shingle_sets(chunk, width) for chunk in chunks(pa.array(members["text"], pa.string()))]
-    registers = np.concatenate([sketches(*part) for part in parts])
+    buckets = prod(banding(percent))
+    registers = np.concatenate([sketches(*part, buckets) for part in parts])
     shingles, sizes = np.concatenate([part[0] for part in parts]), np.concatenate([np.diff(part[1]) for part in parts])
     first = np.append(0, np.cumsum(sizes))
     side = np.array(members["block"]) == members["low"][0]
@@ -160,7 +185,7 @@ def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, in
         estimate = estimated_similarity(registers[rows], registers[other], sizes[rows], sizes[other])
         small = np.minimum(sizes[rows][:, None], sizes[other][None, :])
         large = np.maximum(sizes[rows][:, None], sizes[other][None, :])
-        slack = 5 * np.sqrt(0.25 / np.minimum(small, BUCKETS).clip(1))
+        slack = 5 * np.sqrt(0.25 / np.minimum(small, buckets).clip(1))
         likely = (estimate >= percent / 100 - slack) & (100 * small >= percent * large)
         if other is one:
             likely &= other[None, :] > rows[:, None]
@@ -188,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 5) ->
     one has none and is linked with nothing. Rows need distinct ids; other
     columns are not read.
     """
-    prints = store(_fingerprint_documents(docs, width), "near-prints")
+    prints = store(_fingerprint_documents(docs, percent, width), "near-prints")
     filled = F.col("n_shingles") > 0
     classes = store(prints.where(filled).groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("class_id")),
                     "near-classes")

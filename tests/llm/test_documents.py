@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlake.llm.line_dedup import drop_repeated_lines
-from ledgerlake.llm.near_dedup import near_duplicate_groups
+from ledgerlake.llm.near_dedup import banding, near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, plan_windows, tokenized_pieces
 from ledgerlake.llm.passage_dedup import drop_repeated_passages
 from ledgerlake.llm.quality_rules import STATISTICS, judge_documents, keep_good_documents
@@ -88,6 +89,21 @@ def test_near_duplicate_groups_are_the_connected_pairs(docs, texts):
     assert got == {k: (len(sets[k]), root[k], root[k] == k) for k in sets}
 
 
+def test_the_corpus_keeps_one_of_two_texts_at_80_percent(spark):
+    words = [f"w{k}" for k in range(100)]
+    near, unlike = words.copy(), words.copy()
+    near[30] = near[60] = "changed"  # 86 of 106 shingles are shared
+    unlike[20] = unlike[50] = unlike[80] = "other"  # 81 of 111
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate([words, near, unlike])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {0, 2}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    bands, rows = banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1 / 80_000
+
+
 def test_passages_seen_earlier_are_removed(docs, texts):
     seen, expected = set(), {}
     for k in sorted(texts):
