@@ -15,7 +15,7 @@ from ledgerlake.llm.quality_model import score_documents
 from ledgerlake.llm.quality_rules import judge_documents
 from ledgerlake.llm.sharding import shard_documents
 from ledgerlake.llm.top_k import top_k
-from ledgerlake.llm.warc import archive_folder, read_archives, write_archives
+from ledgerlake.llm.warc import archive_folder, page_records, read_archives, write_archives
 from ledgerlake.sources.tables import read_table
 
 
@@ -72,7 +72,7 @@ def embedding_top_10(spark: SparkSession, root: str) -> DataFrame:
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC archives and read them back; digests are taken of the payloads as read."""
     pages = read_table(spark, root, "pages")
-    records = read_archives(write_archives(pages, archive_folder(pages)))
+    records = page_records(read_archives(write_archives(pages, archive_folder(pages))))
     return records.select("page_id", "payload_bytes",
                           F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
                           "record_type", "refers_to")

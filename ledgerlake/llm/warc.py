@@ -17,7 +17,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlake.llm.storage import store
 from ledgerlake.session import scratch_folder
@@ -49,18 +49,25 @@ def warc_record(page: dict, date: str) -> bytes:
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of an unpacked record."""
+    """The fields of an unpacked record of any type, None where it lacks one."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    header = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(header["Content-Length"])].partition(b"\r\n\r\n")
-    number = re.compile(rf"<{RECORD_ID}(-?\d+)>")
-    refers_to = number.fullmatch(header.get("WARC-Refers-To", ""))
-    revisit = header["WARC-Type"] == "revisit"
-    return {"page_id": int(number.fullmatch(header["WARC-Record-ID"])[1]), "url": header.get("WARC-Target-URI"),
-            "record_type": header["WARC-Type"], "payload": None if revisit else payload,
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-            "payload_digest": header["WARC-Payload-Digest"].removeprefix("sha256:"),
-            "refers_to": int(refers_to[1]) if refers_to else None}
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    headers = [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)]
+    header = {name.lower(): value for name, value in headers}
+    length = int(header["content-length"])
+    if rest[length:].strip():
+        raise ValueError("a gzip member holds more than one record")
+    http, payload = b"", rest[:length]
+    if header.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    size = len(payload)
+    if header.get("warc-type") == "revisit":
+        stated = re.search(rb"(?im)^content-length:[ \t]*(\d+)", http)
+        payload, size = None, int(stated[1]) if stated else None
+    return {"record_id": header.get("warc-record-id"), "record_type": header.get("warc-type"),
+            "url": header.get("warc-target-uri"), "payload": payload, "payload_bytes": size,
+            "payload_digest": header.get("warc-payload-digest"), "refers_to": header.get("warc-refers-to"),
+            "headers": [{"name": name, "value": value} for name, value in headers]}
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, date: dt.datetime | None = None) -> DataFrame:
@@ -141,15 +148,20 @@ def _records_from(source: pa.NativeFile, start: int, end: int) -> Iterator[bytes
 def read_archives(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
     """One row per record of the archives (``path``, ``size``), which are read in splits of ``split_bytes``.
 
-    Columns: ``page_id``, ``url``, ``record_type``, ``payload`` (null for a
-    revisit), ``payload_bytes`` and ``payload_digest`` of the full payload, and
-    ``refers_to``, the page that a revisit refers to.
+    Records may be of any type and origin, each a gzip member of its own. Columns:
+    ``record_id``, ``record_type``, ``url``, ``payload`` (what follows the HTTP
+    header, or the whole block where there is none; null for a revisit),
+    ``payload_bytes`` and ``payload_digest`` of the full payload, ``refers_to``,
+    the record that a revisit refers to, and all ``headers``. Header values are as
+    they stand in the record, and null where it lacks them.
     """
     splits = archives.where("size > 0").select("path", "size", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
     splits = splits.repartition(max(1, splits.count()), "path", "start")
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
-                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
+    schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()),
+                        ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                        ("refers_to", pa.string()),
+                        ("headers", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())])))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +177,19 @@ def read_archives(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return splits.mapInArrow(read, "page_id long, url string, record_type string, payload binary, payload_bytes long, "
-                                   "payload_digest string, refers_to long")
+    return splits.mapInArrow(read, "record_id string, record_type string, url string, payload binary, payload_bytes long, "
+                                   "payload_digest string, refers_to string, headers array<struct<name: string, value: string>>")
+
+
+def page_records(records: DataFrame) -> DataFrame:
+    """The records that ``write_archives`` made, by ``page_id``; ``refers_to`` is a page too and the digest plain SHA-256."""
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, f"^<{RECORD_ID}(-?[0-9]+)>$", 1)
+
+    return records.where(page("record_id") != "").select(
+        page("record_id").cast("long").alias("page_id"), "url", "record_type", "payload", "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"),
+        F.when(page("refers_to") != "", page("refers_to")).cast("long").alias("refers_to"))
 
 
 def archive_folder(pages: DataFrame) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.pieces import PieceTransducer, encode_documents
 from ledgerlake.llm.quality_model import score_documents, tree_rules
 from ledgerlake.llm.top_k import top_k
-from ledgerlake.llm.warc import archive_folder, read_archives, write_archives
+from ledgerlake.llm.warc import archive_folder, page_records, read_archives, write_archives
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -77,7 +78,8 @@ def test_archives_round_trip_in_any_split(spark, split):
     html = ["<p>é</p>" * 40, None, "", "short", "short", "<p>é</p>" * 40, "\x1f\x8b\x08 WARC/1.1\r\n\r\n" * 30, "<b>" * 9000]
     pages = [(k, "http://a.example/é b\n" if k else None, text, "x") for k, text in enumerate(html)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string, first string").repartition(3)
-    records = {r.page_id: r for r in read_archives(write_archives(table, archive_folder(table)), split).collect()}
+    written = read_archives(write_archives(table, archive_folder(table)), split)
+    records = {r.page_id: r for r in page_records(written).collect()}
     assert len(records) == len(html)
     for k, text in enumerate(html):
         data = (text or "").encode()
@@ -85,3 +87,26 @@ def test_archives_round_trip_in_any_split(spark, split):
         assert (records[k].record_type, records[k].refers_to) == (("revisit", 0) if k == 5 else ("response", None))
         assert k == 5 or bytes(records[k].payload) == data
     assert read_archives(write_archives(table.limit(0), archive_folder(table)), split).count() == 0
+
+
+def test_archives_of_other_writers_are_read(spark, workdir):
+    # Made-up records in the manner of a crawler's archive.
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    made_up = [("warcinfo", "application/warc-fields", b"software: x\r\n", ""),
+               ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", ""),
+               ("response", "application/http; msgtype=response", http + b"<p>", "warc-payload-digest:sha1:ABC\r\n"),
+               ("revisit", "application/http; msgtype=response", http, "WARC-Refers-To: <urn:uuid:2>\r\n")]
+    path = os.path.join(workdir, "other.warc.gz")
+    with open(path, "wb") as file:
+        for k, (kind, content, block, more) in enumerate(made_up):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{k}>\r\nContent-Type: {content}\r\n{more}"
+            file.write(gzip.compress(f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"))
+    archives = spark.createDataFrame([(path, os.path.getsize(path))], "path string, size long")
+    rows = sorted(read_archives(archives).collect(), key=lambda r: r.record_id)
+    assert [(r.record_id, r.record_type, r.payload and bytes(r.payload), r.payload_bytes, r.payload_digest, r.refers_to)
+            for r in rows] == [("<urn:uuid:0>", "warcinfo", b"software: x\r\n", 13, None, None),
+                               ("<urn:uuid:1>", "request", b"", 0, None, None),
+                               ("<urn:uuid:2>", "response", b"<p>", 3, "sha1:ABC", None),
+                               ("<urn:uuid:3>", "revisit", None, None, None, "<urn:uuid:2>")]
+    assert ("Content-Type", "application/warc-fields") in [tuple(h) for h in rows[0].headers]
+    assert page_records(read_archives(archives)).count() == 0
