@@ -80,11 +80,11 @@ def _best_of_block(lists: SortedLists, ids: np.ndarray, query_ids: np.ndarray, q
     """Per query its best ``k`` vectors of a block other than itself, ties to the smaller id."""
     open_ = lists.candidates(queries, k + 1)  # one more: a query may meet itself
     open_ &= ids[:, None] != query_ids[None, :]
-    scores = np.where(open_, lists.vectors @ queries.T, -np.inf)
     for column, query in enumerate(query_ids):
         found = np.flatnonzero(open_[:, column])
-        best = found[np.lexsort((ids[found], -scores[found, column]))[:k]]
-        yield np.full(len(best), query), ids[best], scores[best, column].astype(np.int64)
+        scores = lists.vectors[found] @ queries[column]
+        best = np.lexsort((ids[found], -scores))[:k]
+        yield np.full(len(best), query), ids[found[best]], scores[best].astype(np.int64)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, queries_per_pass: int = 16384) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.pieces import PieceTransducer, encode_documents
 from ledgerlake.llm.quality_model import score_documents, tree_rules
-from ledgerlake.llm.top_k import top_k
+from ledgerlake.llm.top_k import SortedLists, _best_of_block, top_k
 from ledgerlake.llm.warc import archive_folder, page_records, read_archives, write_archives
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -73,6 +73,24 @@ def test_top_k_equals_full_scoring(spark, passes):
     assert top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_only_vectors_left_by_the_bounds_are_scored():
+    scored = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(len(self))
+            return np.asarray(self) @ np.asarray(other)
+
+    vectors = np.floor(np.random.default_rng(1).normal(size=(1000, 2)) * 1024)
+    lists = SortedLists(vectors)
+    lists.vectors = vectors.view(Counted)
+    (_, found, scores), = _best_of_block(lists, np.arange(1000), np.array([7]), vectors[7:8], 3)
+    whole = vectors @ vectors[7]
+    whole[7] = -np.inf
+    assert found.tolist() == np.argsort(-whole)[:3].tolist() and scores.tolist() == whole[found].tolist()
+    assert sum(scored) < 500
+
+
 @pytest.mark.parametrize("split", [700, 1 << 20])
 def test_archives_round_trip_in_any_split(spark, split):
     html = ["<p>é</p>" * 40, None, "", "short", "short", "<p>é</p>" * 40, "\x1f\x8b\x08 WARC/1.1\r\n\r\n" * 30, "<b>" * 9000]
