@@ -159,7 +159,7 @@ def cascade(statistics: TextStatistics, rules: tuple[Rule, ...]) -> np.ndarray:
 
 def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, with_statistics: bool = False,
                     sample_rows: int = 1000) -> DataFrame:
-    """Every document's ``doc_id``, ``kept`` and ``rejected_by`` (the first rule of the cascade that hit, or null).
+    """Every document's ``doc_id``, ``kept`` and ``rejected_by`` (the first of ``rules`` that rejects it, or null).
 
     With ``with_statistics`` the whole statistics of every text come too, and
     ``base_failed``: whether one of ``BASE_RULES`` rejects it. A null or empty
@@ -167,7 +167,7 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, with_stati
     columns of ``docs`` are not read.
     """
     ordered = order_rules(docs, rules, sample_rows)
-    names = [rule.name for rule in ordered]
+    names = [rule.name for rule in rules]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,9 +177,14 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, with_stati
                 if with_statistics:
                     more = {name: pa.array(statistics[name]) for name in STATISTICS}
                     more["base_failed"] = pa.array(np.logical_or.reduce([r.rejects(statistics) for r in BASE_RULES]))
-                verdict = cascade(statistics, ordered)
+                kept = cascade(statistics, ordered) < 0
+                # The measured order differs between runs, so the name comes from the given order. What the cascade
+                # computed may lack texts that it had rejected before.
+                rejected = statistics if with_statistics else TextStatistics(chunk)
+                rejected.alive = ~kept
+                verdict = cascade(rejected, rules)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).slice(chunk.first, len(chunk)), "kept": pa.array(verdict < 0),
+                    "doc_id": batch.column(0).slice(chunk.first, len(chunk)), "kept": pa.array(kept),
                     "rejected_by": pa.array([names[k] if k >= 0 else None for k in verdict], pa.string()), **more})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerlake.llm import quality_rules
 from ledgerlake.llm.line_dedup import drop_repeated_lines
 from ledgerlake.llm.near_dedup import banding, near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, plan_windows, tokenized_pieces
 from ledgerlake.llm.passage_dedup import drop_repeated_passages
-from ledgerlake.llm.quality_rules import STATISTICS, judge_documents, keep_good_documents
+from ledgerlake.llm.quality_rules import RULES, STATISTICS, judge_documents, keep_good_documents
 from ledgerlake.llm.sharding import best_fit, shard_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -139,6 +140,15 @@ def test_statistics_and_verdicts(docs, texts):
     assert {r.doc_id for r in good.collect()} == kept and good.columns == docs.columns
 
 
+@pytest.mark.parametrize("with_statistics", [False, True])
+def test_the_named_rule_does_not_depend_on_the_measured_order(docs, monkeypatch, with_statistics):
+    named = []
+    for order in (RULES, RULES[::-1]):
+        monkeypatch.setattr(quality_rules, "order_rules", lambda *_, order=order: order)
+        named.append({r.doc_id: r.rejected_by for r in judge_documents(docs, with_statistics=with_statistics).collect()})
+    assert named[0] == named[1] and len(set(named[0].values())) > 2
+
+
 def test_pieces_hold_every_token_once(docs, texts):
     tokenizer, whole, filled = Tokenizer.from_file(VOCABULARY), defaultdict(bytes), defaultdict(int)
     rows = place_pieces(tokenized_pieces(docs, VOCABULARY, 256), 256).collect()
