@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding as a weighted transducer.
 
-The normaliser, the pieces and the byte fallback are arcs that read characters
-and write piece ids. Composed with a text they span all its segmentations, and
+The normaliser's character map is a transducer of its own, whose arcs rewrite
+characters; the text passes it first. The pieces and the byte fallback are arcs that
+read characters and write piece ids. Composed with a text they span all its segmentations, and
 the shortest path (weights add up along a path, the least path wins) is the
 encoding. For a unigram model an arc weighs its negative score. A byte-pair model
 ranks merges instead: there a path is finite only if merging would leave each two
@@ -29,6 +30,34 @@ UNKNOWN_WEIGHT = 1e6  # of a character that no piece holds; more than any path o
 KEPT_ENTRIES = 1_200_000
 
 
+def rewriting_arcs(charsmap: bytes) -> dict[str, str]:
+    """What each string of a model's character map is rewritten to.
+
+    The map is a double-array trie over UTF-8 bytes; its leaves point to
+    zero-ended outputs, which follow the trie.
+    """
+    size = int.from_bytes(charsmap[:4], "little")
+    units, outputs = np.frombuffer(charsmap, "<u4", size // 4, 4), charsmap[4 + size:]
+    labels = np.arange(1, 256, dtype=np.uint32)
+
+    def children(unit: np.ndarray) -> np.ndarray:
+        return (unit >> 10) << ((unit & 512) >> 6)
+
+    arcs: dict[str, str] = {}
+    places, read = children(units[:1]), [b""]
+    while len(places):
+        following = places[:, None] ^ labels
+        unit = units[np.minimum(following, len(units) - 1)]
+        found = np.nonzero((unit & 0x800000FF == labels) & (following < len(units)))
+        unit = unit[found]
+        places = following[found] ^ children(unit)
+        read = [read[k] + bytes([label + 1]) for k, label in zip(*(x.tolist() for x in found))]
+        for k in np.flatnonzero(unit & 256).tolist():
+            start = int(units[places[k]] & 0x7FFFFFFF)
+            arcs[read[k].decode()] = outputs[start:outputs.index(b"\0", start)].decode()
+    return arcs
+
+
 class PieceTransducer:
     """Encodes and decodes texts by one model file."""
 
@@ -37,8 +66,13 @@ class PieceTransducer:
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
         self.kind, self.rules = model.trainer_spec.model_type, model.normalizer_spec
-        if self.kind not in (UNIGRAM, BPE) or self.rules.precompiled_charsmap:
-            raise ValueError("only unigram and byte-pair models that keep characters as they are can be compiled")
+        if self.kind not in (UNIGRAM, BPE):
+            raise ValueError("only unigram and byte-pair models can be compiled")
+        rewrites = rewriting_arcs(self.rules.precompiled_charsmap) if self.rules.precompiled_charsmap else {}
+        # As with pieces below: what may be read on the way to the end of an arc, and what the arc writes if it ends there.
+        self.rewrites = {read[:k]: rewrites.get(read[:k]) for read in rewrites for k in range(1, len(read) + 1)}
+        fixed = sorted((p.piece for p in model.pieces if p.type == USER_DEFINED), key=len, reverse=True)
+        self.fixed = re.compile("|".join(map(re.escape, fixed)) or r"(?!)")
         self.arcs = {p.piece: (k, p.score) for k, p in enumerate(model.pieces) if p.type in (NORMAL, USER_DEFINED)}
         self.bytes = {int(p.piece[1:-1], 16): k for k, p in enumerate(model.pieces) if p.type == BYTE}
         # The states of the transducer: what may be read on the way to the end of a piece, and whether it is one.
@@ -60,7 +94,26 @@ class PieceTransducer:
         self._stable: dict[tuple[str, str], bool] = {}
         self._encoded = _Encoded(self)
 
+    def _rewritten(self, text: str) -> str:
+        """The text after the longest rewriting arc at each place; user-defined pieces and other characters stay."""
+        written, at, rewrites = [], 0, self.rewrites
+        while at < len(text):
+            fixed = self.fixed.match(text, at)
+            end, output = (fixed.end(), fixed[0]) if fixed else (at + 1, text[at])
+            if not fixed:
+                for reach in range(at + 1, len(text) + 1):
+                    read = text[at:reach]
+                    if read not in rewrites:
+                        break
+                    if rewrites[read] is not None:
+                        end, output = reach, rewrites[read]
+            written.append(output)
+            at = end
+        return "".join(written)
+
     def normalise(self, text: str) -> str:
+        if self.rewrites:
+            text = self._rewritten(text)
         if self.rules.remove_extra_whitespaces:
             text = re.sub(" +", " ", text.strip(" "))
         if self.rules.add_dummy_prefix and text:
@@ -180,7 +233,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     ``model`` is a model file on the driver, which is sent to the executors. A null
     or empty text has no pieces. A text that holds the mark for spaces itself is
-    not restored, as it decodes to a space. Repeated rows are encoded again; other
+    not restored, as it decodes to a space, nor is one whose characters the model's
+    normaliser rewrites. Repeated rows are encoded again; other
     columns are not read.
     """
     docs.sparkSession.sparkContext.addFile(model)

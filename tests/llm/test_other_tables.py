@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import os
 import random
 
@@ -31,6 +32,25 @@ def test_shortest_paths_equal_the_library(spark):
     assert [(r.doc_id, r.n_pieces, r.restored) for r in rows] == [(1, 0, True), (2, 3, True), (2, 3, True)]
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_a_character_map_rewrites_as_in_the_library(workdir, kind):
+    draw, model = random.Random(6), io.BytesIO()
+    words = ["".join(draw.choices("abcdefi", k=draw.randint(2, 6))) for _ in range(200)]
+    lines = (" ".join(draw.choices(words, k=12)) for _ in range(500))
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=lines, model_writer=model, model_type=kind, vocab_size=400,
+                                             byte_fallback=True, user_defined_symbols=["①"], minloglevel=2)
+    path = os.path.join(workdir, "mapped.model")
+    with open(path, "wb") as file:
+        file.write(model.getvalue())
+    library, transducer = sentencepiece.SentencePieceProcessor(model_file=path), PieceTransducer(path)
+    parts = [*words[:9], " ", "  ", "\n", "\t", "ﬁ", "②", "e\u0301", "é", "Ａ", "\u200b", "½", "가", "\u1100\u1161", "😀"]
+    for _ in range(1000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
+        assert transducer.normalise(text).replace("▁", " ").strip() == library.normalize(text).replace("▁", " ").strip()
+        assert np.frombuffer(transducer.encode(text), "<i4").tolist() == library.encode(text)
+    assert transducer._rewritten("①②") == "①2"
+
+
 def test_scores_tell_made_up_junk_from_prose(spark):
     draw = random.Random(2)
     rows = []
