@@ -10,6 +10,7 @@ from ledgerlake.llm.line_dedup import drop_repeated_lines
 from ledgerlake.llm.near_dedup import near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, tokenized_pieces
 from ledgerlake.llm.passage_dedup import drop_repeated_passages
+from ledgerlake.llm.phrases import mine_phrases
 from ledgerlake.llm.pieces import encode_documents
 from ledgerlake.llm.quality_model import score_documents
 from ledgerlake.llm.quality_rules import judge_documents
@@ -88,3 +89,8 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """All documents as SentencePiece ids, each decoded again."""
     return encode_documents(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, root, "documents"))
