@@ -5,19 +5,25 @@ hash containers. A container that outgrows its bound bursts into two, first by
 the leading word and then by the second one. When the trie is full, its largest
 subtrees leave as sorted runs, which Spark merges per prefix: all phrases that
 begin with the same two words meet in one partition, as sums made beforehand.
+
+Words and pairs are counted first. A Bloom filter of the frequent pairs then
+keeps most phrases of three words, which cannot be frequent, out of the tries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlake.llm.storage import store
+from ledgerlake.llm.text_arrays import mix
 
 UNKNOWN_LANGUAGE = "und"
 BURST = 1 << 14  # phrases in a container before it bursts
@@ -25,6 +31,7 @@ FULL = 1 << 20  # phrases in the tries of a task before subtrees are spilled
 VOCABULARY = 1 << 20  # words with ids of their own before all is spilled and ids begin anew
 BLOCK_BYTES = 1 << 21
 ROWS_PER_BATCH = 1 << 16
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 28  # of the filter of pairs; a full one costs shuffle, no results
 _ID_BITS = 21
 
 _BREAK = b"\xff"  # never occurs in UTF-8
@@ -109,28 +116,56 @@ def _blocks(texts: list[bytes]) -> Iterator[bytes]:
     yield b" ".join(parts)
 
 
+def _bits(first: np.ndarray, second: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two bits for each pair of word hashes in a filter of ``size`` bits (a power of two)."""
+    both = mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+    return both & np.uint64(size - 1), both >> np.uint64(32) & np.uint64(size - 1)
+
+
+def _hashes(words: list[bytes | str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class _TaskCounts:
-    """The phrases of one task, with a trie for each language."""
+    """The phrases of one task, with a trie for each language.
 
-    def __init__(self):
+    Counts words and pairs, or, given the filter of frequent pairs, phrases of
+    three words that consist of such pairs.
+    """
+
+    def __init__(self, frequent_pairs: np.ndarray | None = None):
+        self.frequent_pairs = frequent_pairs
         self.words = _Words()
+        self.hashes = np.zeros(0, np.uint64)
         self.tries: dict[str, PhraseTrie] = {}
         self.totals: dict[str, int] = {}
 
+    def _is_frequent(self, language: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        if len(self.hashes) < len(self.words):
+            self.hashes = np.append(self.hashes, _hashes(list(islice(self.words, len(self.hashes), None))))
+        salt = _hashes([language])
+        found = np.ones(len(first), bool)
+        for bit in _bits(self.hashes[first] ^ salt, self.hashes[second] ^ salt, 8 * len(self.frequent_pairs)):
+            found &= (self.frequent_pairs[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return found
+
     def read(self, language: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         before = np.zeros(2, np.int64)
+        trie = self.tries.setdefault(language, PhraseTrie())
         for block in _blocks(texts):
             tokens = block.split()
             ids = np.concatenate([before, np.fromiter(map(self.words.__getitem__, tokens), np.int64, len(tokens))])
-            first, second, third = ids[:-2], ids[1:-1], ids[2:]
-            word = third > 0
-            pair = word & (second > 0)
-            triple = pair & (first > 0)
-            phrases = np.concatenate([third[word] << 2 * _ID_BITS,
-                                      second[pair] << 2 * _ID_BITS | third[pair] << _ID_BITS,
-                                      first[triple] << 2 * _ID_BITS | second[triple] << _ID_BITS | third[triple]])
-            self.tries.setdefault(language, PhraseTrie()).add(*np.unique(phrases, return_counts=True))
-            self.totals[language] = self.totals.get(language, 0) + int(word.sum())
+            pair = (ids[1:] > 0) & (ids[:-1] > 0)
+            if self.frequent_pairs is None:
+                word, pair = ids[2:] > 0, pair[1:]
+                phrases = np.concatenate([ids[2:][word] << 2 * _ID_BITS,
+                                          ids[1:-1][pair] << 2 * _ID_BITS | ids[2:][pair] << _ID_BITS])
+                self.totals[language] = self.totals.get(language, 0) + int(word.sum())
+            else:
+                pair[pair] = self._is_frequent(language, ids[:-1][pair], ids[1:][pair])
+                at = np.flatnonzero(pair[:-1] & pair[1:])
+                phrases = ids[at] << 2 * _ID_BITS | ids[at + 1] << _ID_BITS | ids[at + 2]
+            trie.add(*np.unique(phrases, return_counts=True))
             before = ids[-2:]
             if len(self.words) > VOCABULARY:
                 yield from self.spill()
@@ -140,7 +175,7 @@ class _TaskCounts:
 
     def _renamed(self, ids: np.ndarray) -> np.ndarray:
         """Ids in a new vocabulary of words that have ids in the old one."""
-        old, self.words = list(self.words), _Words()
+        old, self.words, self.hashes = list(self.words), _Words(), np.zeros(0, np.uint64)
         return np.array([self.words[old[k]] for k in ids])
 
     def spill(self, share: float = 1.0) -> Iterator[pa.RecordBatch]:
@@ -169,14 +204,11 @@ def _rows(language: str, prefix: np.ndarray, phrase: pa.Array, counts: np.ndarra
          phrase.cast(pa.string()), pa.array(counts)], ["lang", "prefix", "phrase", "count"])
 
 
-def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, ``phrase`` (words joined by spaces) and ``count`` of all phrases of one to three words.
+def _counted(docs: DataFrame, min_count: int, frequent_pairs: np.ndarray | None = None) -> DataFrame:
+    shared = None if frequent_pairs is None else docs.sparkSession.sparkContext.broadcast(frequent_pairs)
 
-    Phrases under ``min_count`` are left out. The row of the empty phrase has
-    the number of words of the language.
-    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = _TaskCounts()
+        task = _TaskCounts(shared and shared.value)
         for batch in batches:
             texts: dict[str, list[bytes]] = {}
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
@@ -191,7 +223,38 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     runs = docs.select(language, "text").mapInArrow(count, "lang string, prefix int, phrase string, count long")
     merged = runs.repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("count").alias("count"))
-    return merged.where((F.col("count") >= min_count) | (F.col("phrase") == "")).drop("prefix")
+    return store(merged.where((F.col("count") >= min_count) | (F.col("phrase") == "")).drop("prefix"), "phrase-counts")
+
+
+def _pair_filter(counts: DataFrame) -> np.ndarray:
+    """Bytes of a Bloom filter of all pairs in ``counts``, 16 bits for each up to ``MOST_BITS``."""
+    pairs = counts.where(F.col("phrase").contains(" "))
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << (16 * pairs.count()).bit_length()))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            salt = _hashes(batch.column(0).to_pylist())
+            words = [phrase.split(b" ") for phrase in batch.column(1).cast(pa.binary()).to_pylist()]
+            first, second = (_hashes([pair[k] for pair in words]) ^ salt for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_bits(first, second, size)).astype(np.int64) + 1)], ["bit"])
+
+    slices = pairs.select("lang", "phrase").mapInArrow(place, "bit long").groupBy(
+        F.bitmap_bucket_number("bit").alias("slice")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    merged = np.zeros(size // 8, np.uint8)
+    for row in slices.toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        merged[(row["slice"] - 1) * len(part):][:len(part)] = part
+    return merged
+
+
+def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """``lang``, ``phrase`` (words joined by spaces) and ``count`` of all phrases of one to three words.
+
+    Phrases under ``min_count`` are left out. The row of the empty phrase has
+    the number of words of the language.
+    """
+    short = _counted(docs, min_count)
+    return short.union(_counted(docs, min_count, _pair_filter(short)))
 
 
 def _words(phrase: Column, first: int, last: int) -> Column:
@@ -211,7 +274,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 10, top: int = 2000, covered_
     Null texts count as empty, a null language as ``und``; repeated rows count
     as often as they are there, and other columns are not read.
     """
-    counts = store(phrase_counts(docs, min_count), "phrase-counts")
+    counts = phrase_counts(docs, min_count)
     size = F.size(F.split("phrase", " "))
     phrases = counts.where(F.col("phrase") != "").withColumn("words", size)
     longer = phrases.where("words = 3").select(
