@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlake.session import checkpoint_root
+from ledgerlake.sources.tables import store
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -18,10 +18,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     reduced by partial aggregates, and its joins have a plain shuffle on both
     sides, which adaptive execution splits. Links with a null end are ignored.
     """
-    checkpoint_root(links.sparkSession)
     x, y = F.col(a), F.col(b)
     edges = links.where(x != y).select(F.greatest(x, y).alias("high"), F.least(x, y).alias("low")).distinct()
-    edges, before = edges.checkpoint(), None
+    edges, before = store(edges, "links"), None
     while True:
         state = edges.agg(F.count("*").alias("links"),
                           F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("digest")).first()
@@ -29,19 +28,18 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
                 edges.select("low", "low").distinct())
         before = state
-        edges = _link_smaller(_link_larger(edges)).checkpoint()
+        edges = store(_link_smaller(store(_link_larger(edges), "links")), "links")
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the least node of the neighbourhood (the node included)."""
     least = edges.select(F.col("high").alias("node"), F.col("low").alias("least")).union(
-        edges.select("low", "low")).groupBy("node").agg(F.min("least").alias("least")).checkpoint()
+        edges.select("low", "low")).groupBy("node").agg(F.min("least").alias("least"))
     return edges.join(least, edges["low"] == least["node"]).select("high", F.col("least").alias("low")).distinct()
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
-    edges = edges.checkpoint()
-    least = edges.groupBy("high").agg(F.min("low").alias("least")).checkpoint()
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = edges.join(least, "high").where(F.col("low") > F.col("least")).select(F.col("low").alias("high"), "least")
     return moved.union(least).distinct().toDF("high", "low")

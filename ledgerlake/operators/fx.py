@@ -83,7 +83,7 @@ def _value_kind(v: Column, text: Column) -> Column:
     t = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(None))
-        .when(t.rlike(_NUMBER_TYPE) & text.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+        .when(t.rlike(_NUMBER_TYPE) & text.rlike(r"^-?[0-9]+\z"), F.lit("integer"))
         .when(t.rlike(_NUMBER_TYPE), F.lit("double"))
         .when(t == "STRING", F.lit("string"))
         .when(t.startswith("OBJECT"), F.lit("object"))

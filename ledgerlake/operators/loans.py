@@ -89,7 +89,7 @@ def typed_loan_lines(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         _trim(pi.getField("first_name")).alias("first_name"),
         _trim(pi.getField("last_name")).alias("last_name"),
         _trim(pi.getField("psn")).alias("psn"),
-        F.when(dob_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(dob_text, "yyyy-MM-dd")).alias("dob"),
+        F.when(dob_text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(dob_text, "yyyy-MM-dd")).alias("dob"),
         normalize_email(ct.getField("email")).alias("email"),
         _trim(ct.getField("phone")).alias("phone"),
         _trim(lt.getField("product_type")).alias("product_type"),
@@ -169,7 +169,7 @@ def loan_quality_flags(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     flags = {
         "missing_psn": psn.isNull() | (F.trim(psn) == ""),
         "missing_gps": gps.isNull() | gps.getField("lat").isNull() | gps.getField("lon").isNull(),
-        "non_iso_date": ~F.coalesce(r.getField("origination_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit(True)),
+        "non_iso_date": ~F.coalesce(r.getField("origination_date").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.lit(True)),
         "manual_review": F.coalesce(F.upper(F.trim(liveness)) == "MANUAL_REVIEW", F.lit(False)),
         "tagged_email": F.coalesce(F.substring_index(email, "@", 1).contains("+"), F.lit(False)),
     }
@@ -194,7 +194,10 @@ def instalment_recheck(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def borrower_contact_history(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Versions of each loan's contact details across extract re-deliveries."""
+    """Versions of each loan's contact details across extract re-deliveries, numbered from 1.
+
+    When one extract holds two contacts of a loan, both versions may start at that file.
+    """
     valid = typed_loan_lines(raw, lookup).where(F.col("quarantine_reason").isNull())
     contacts = valid.select("loan_id", "extract_file", "email", "phone").distinct()
     order = Window.partitionBy("loan_id").orderBy("extract_file", "email", "phone")
@@ -203,9 +206,9 @@ def borrower_contact_history(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     first = F.row_number().over(order) == 1
     changed = first | ~(F.col("email").eqNullSafe(prev_email) & F.col("phone").eqNullSafe(prev_phone))
     starts = contacts.withColumn("changed", changed).where("changed")
-    nxt = F.lead("extract_file").over(Window.partitionBy("loan_id").orderBy("extract_file", "email", "phone"))
+    nxt = F.lead("extract_file").over(order)
     return starts.select(
-        "loan_id", "email", "phone", F.col("extract_file").alias("valid_from_file"),
+        "loan_id", F.row_number().over(order).alias("version"), "email", "phone", F.col("extract_file").alias("valid_from_file"),
         nxt.alias("valid_to_file"),
     ).withColumn("is_current", F.col("valid_to_file").isNull())
 

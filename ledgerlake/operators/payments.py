@@ -34,8 +34,8 @@ def payment_check_columns() -> dict[str, Column]:
     return {
         "transaction_id": F.coalesce(F.length(_t("transaction_id")) > 0, F.lit(False)),
         "loan_reference_id": F.coalesce(F.length(_t("loan_reference_id")) > 0, F.lit(False)),
-        "amount": F.coalesce(_amount_text().rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), F.lit(False)),
-        "currency": F.coalesce(F.upper(_t("currency")).rlike(r"^[A-Z]{3}$"), F.lit(False)),
+        "amount": F.coalesce(_amount_text().rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), F.lit(False)),
+        "currency": F.coalesce(F.upper(_t("currency")).rlike(r"^[A-Z]{3}\z"), F.lit(False)),
         "status": F.coalesce(F.upper(_t("status")).isin(*PAYMENT_STATUSES), F.lit(False)),
         "transaction_timestamp": parse_gateway_timestamp(F.col("transaction_timestamp")).isNotNull(),
     }

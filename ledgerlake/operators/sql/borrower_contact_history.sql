@@ -9,7 +9,7 @@ WITH {loan_checks}, contacts AS (
     FROM contacts
     WINDOW w AS (PARTITION BY loan_id ORDER BY extract_file NULLS FIRST, email NULLS FIRST, phone NULLS FIRST)
 ), starts AS (SELECT * FROM marked WHERE changed)
-SELECT loan_id, email, phone, extract_file AS valid_from_file,
+SELECT loan_id, (row_number() OVER w)::INTEGER AS version, email, phone, extract_file AS valid_from_file,
        lead(extract_file) OVER w AS valid_to_file, lead(extract_file) OVER w IS NULL AS is_current
 FROM starts
 WINDOW w AS (PARTITION BY loan_id ORDER BY extract_file NULLS FIRST, email NULLS FIRST, phone NULLS FIRST)

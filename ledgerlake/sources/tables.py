@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.session import ensure_utc
+from ledgerlake.session import ensure_utc, scratch_folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,3 +21,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Write ``table`` to a new folder below the shared checkpoint folder and read it back.
+
+    A lost executor then costs no earlier step, and what follows is planned from
+    the size of the files instead of an estimate carried through all joins before.
+    """
+    path = f"{scratch_folder(table.sparkSession, purpose)}/rows"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

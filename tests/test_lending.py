@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import functions as F, types as T
 
 from ledgerlake.functions import monthly_emi, normalize_email, parse_origination_date
-from ledgerlake.operators import identity, ledger, payments
+from ledgerlake.operators import identity, ledger, loans, payments
+from ledgerlake.schemas import LOAN_RECORD_SCHEMA
 
 LOANS = ("loan_id string, origination_date date, currency string, customer_location string, "
          "monthly_emi decimal(18,2), term_months int")
@@ -245,14 +247,15 @@ def test_clusters_with_a_hot_identifier(spark):
     assert sum(1 for v in a.values() if v[0] == "L0000") == 100
 
 
-def test_a_chain_of_500_loans_is_one_cluster(spark):
+@pytest.mark.parametrize("loans_in_chain", [500, 5000])
+def test_a_chain_of_loans_is_one_cluster(spark, loans_in_chain):
     # Made-up loans: neighbours share an e-mail or a national id in turn; blank ids link nothing.
-    links = [(f"loan{k:03d}", f"{(k + 1) // 2}-id" if k % 2 else " ", f"m{k // 2}@example.com") for k in range(500)]
+    links = [(f"loan{k:04d}", f"{(k + 1) // 2}-id" if k % 2 else " ", f"m{k // 2}@example.com") for k in range(loans_in_chain)]
     rows = [(a, b if k % 2 else f"{k // 2}-id", c, None) for k, (a, b, c) in enumerate(links)] + [
         ("zz1", " ", None, None), ("zz2", " ", None, None)]
     loans = spark.createDataFrame(rows, "loan_id string, psn string, email string, phone string")
     labels = {r.loan_id: r.label for r in identity.connected_loans(loans, identity.identity_links(loans)).collect()}
-    assert set(labels.values()) == {"loan000", "zz1", "zz2"} and len(labels) == 502
+    assert set(labels.values()) == {"loan0000", "zz1", "zz2"} and len(labels) == loans_in_chain + 2
 
 
 def test_lines_that_never_reached_silver_are_missing(spark):
@@ -264,3 +267,28 @@ def test_lines_that_never_reached_silver_are_missing(spark):
     silver = spark.createDataFrame([("T1", "a", "f2")], "transaction_id string, loan_reference_id string, source_file string")
     got = {r.status: tuple(map(float, r[3:])) for r in payments.reconcile_drops(raw, silver).collect()}
     assert got == {"SETTLED": (3, 5.0, 2, 3.0, 1, 2.0), None: (1, 0, 0, 0, 1, 0)}
+
+
+def test_a_line_end_behind_a_value_is_no_valid_value(spark):
+    # Made-up drop lines, one of them with line ends where only a number and a code may be.
+    row = {"transaction_id": "T1", "loan_reference_id": "a", "customer_location": "x", "payment_channel": "Maya",
+           "status": "SETTLED", "transaction_timestamp": "2024-01-01 10:00:00", "source_file": "f1"}
+    raw = spark.createDataFrame([{**row, "amount": "12.50\n", "currency": "PHP\n"}, {**row, "amount": "12.50", "currency": "PHP"}])
+    assert [r.failed_columns for r in payments.payment_rejects(raw).collect()] == [["amount", "currency"]]
+    assert payments.payments_silver(raw).count() == 1
+
+
+def test_contact_versions_are_numbered_even_within_one_extract(spark):
+    # Made-up lines: the second extract holds two contacts, the third repeats the later one.
+    def line(file: str, email: str) -> dict:
+        return {"loan_id": "A ", "origination_date": "2024-01-01", "currency": "PHP", "status": "Active", "extract_file": file,
+                "borrower_details": {"contact": {"email": email, "phone": "1"}},
+                "loan_terms": {"principal_amount": 100.0, "apr_pct": 6.0, "term_months": 3}}
+
+    schema = T.StructType([*LOAN_RECORD_SCHEMA.fields, T.StructField("extract_file", T.StringType())])
+    raw = spark.createDataFrame([line("f1", "a@x.io"), line("f2", "c@x.io"), line("f2", "b@x.io"), line("f3", "c@x.io")], schema)
+    lookup = spark.createDataFrame([("PHP",)], "currency string")
+    found = loans.borrower_contact_history(raw, lookup).orderBy("version").collect()
+    assert [tuple(r) for r in found] == [
+        ("a", 1, "a@x.io", "1", "f1", "f2", False), ("a", 2, "b@x.io", "1", "f2", "f2", False),
+        ("a", 3, "c@x.io", "1", "f2", None, True)]
