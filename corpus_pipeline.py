@@ -14,8 +14,7 @@ from ledgerlake.llm.near_dedup import near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, tokenized_pieces
 from ledgerlake.llm.passage_dedup import drop_repeated_passages
 from ledgerlake.llm.quality_rules import keep_good_documents
-from ledgerlake.llm.storage import store
-from ledgerlake.sources.tables import bounded_broadcast, read_table
+from ledgerlake.sources.tables import bounded_broadcast, read_table, store
 
 
 def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
