@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerlake.llm.storage import store
 from ledgerlake.llm.text_arrays import mix
+from ledgerlake.sources.tables import store
 
 UNKNOWN_LANGUAGE = "und"
 BURST = 1 << 14  # phrases in a container before it bursts
@@ -32,6 +32,7 @@ VOCABULARY = 1 << 20  # words with ids of their own before all is spilled and id
 BLOCK_BYTES = 1 << 21
 ROWS_PER_BATCH = 1 << 16
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 28  # of the filter of pairs; a full one costs shuffle, no results
+RANKING_SHARES = 64
 _ID_BITS = 21
 
 _BREAK = b"\xff"  # never occurs in UTF-8
@@ -295,8 +296,10 @@ def mine_phrases(docs: DataFrame, min_count: int = 10, top: int = 2000, covered_
                            F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * a * a, l * r).alias("score"))
     best = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select(
         "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_SHARES))  # no task ranks a whole language
+    for keys in ([F.col("lang"), share], [F.col("lang")]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n",
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n",
                                               "score")
