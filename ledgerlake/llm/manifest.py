@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from ledgerlake.llm.storage import store
-from ledgerlake.sources.tables import bounded_broadcast
+from ledgerlake.sources.tables import bounded_broadcast, store
 
 FANOUT = 16
 BUNDLE = FANOUT ** 2

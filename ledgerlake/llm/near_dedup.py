@@ -2,10 +2,12 @@
 
 Every document gets one pass: its set of word shingles is reduced to registers,
 each the leading-zero count and ten mantissa bits of the least hash in a bucket.
-Bands of registers bring similar documents together; inside each loose group the
-sketches estimate the similarity, and pairs that may reach the threshold are
+Bands of registers bring similar documents together; the sketches of those that
+meet estimate their similarity, and pairs that may reach the threshold are
 confirmed on their full sets. Documents with the same set are one class from the
-start, so any number of copies costs one sketch.
+start, so any number of copies costs one sketch. A large family of near copies
+is compared in small cells first; only what these leave unconnected is compared
+across cells.
 """
 
 from __future__ import annotations
@@ -18,16 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlake.llm.storage import store
 from ledgerlake.llm.text_arrays import LOWER, Chunk, Fingerprints, chunks, mix, owners, windows_of
 from ledgerlake.operators.components import connected_components
+from ledgerlake.sources.tables import bounded_broadcast, store
 
 MISSED = 1 / 80_000  # of the pairs right at the threshold, those that may share no band
 MOST_BUCKETS = 150
 MANTISSA_BITS = 10
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-SHINGLES_PER_BLOCK = 1 << 19
+SHINGLES_PER_CELL = 1 << 16
 PAIRS_AT_ONCE = 1 << 17
+TASKS_BROADCAST = 500_000
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -156,50 +159,42 @@ def _fingerprint_documents(docs: DataFrame, percent: int, width: int) -> DataFra
 
 
 def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, int]]:
-    """Confirmed links that connect all similar documents of one loose group, or of two blocks of it.
+    """Confirmed links between the probes of a cell and all its documents.
 
-    Pairs are confirmed from the highest estimate down, and a pair that earlier
-    links already connect is passed over, so the links are fewer than the documents.
+    Two documents whose labels are equal, or that earlier links connect, are not
+    compared, so the links are fewer than the documents.
     """
-    ids = np.array(members["doc_id"])
+    ids, group = np.array(members["doc_id"]), np.unique(members["label"], return_inverse=True)[1]
     parts = [shingle_sets(chunk, width) for chunk in chunks(pa.array(members["text"], pa.string()))]
     buckets = prod(banding(percent))
     registers = np.concatenate([sketches(*part, buckets) for part in parts])
     shingles, sizes = np.concatenate([part[0] for part in parts]), np.concatenate([np.diff(part[1]) for part in parts])
     first = np.append(0, np.cumsum(sizes))
-    side = np.array(members["block"]) == members["low"][0]
-    one = np.flatnonzero(side)
-    other = one if members["low"][0] == members["high"][0] else np.flatnonzero(~side)
-    root = list(range(len(ids)))
-
-    def top(k: int) -> int:
-        while root[k] != k:
-            root[k] = root[root[k]]
-            k = root[k]
-        return k
-
+    numbers = np.unique(shingles, return_inverse=True)[1]
+    own = np.zeros(len(shingles), bool)
+    probes = np.flatnonzero(np.array(members["probe"]))
     links = []
-    step = max(1, PAIRS_AT_ONCE // max(1, len(other)))
-    for start in range(0, len(one), step):
-        rows = one[start:start + step]
-        estimate = estimated_similarity(registers[rows], registers[other], sizes[rows], sizes[other])
-        small = np.minimum(sizes[rows][:, None], sizes[other][None, :])
-        large = np.maximum(sizes[rows][:, None], sizes[other][None, :])
+    step = max(1, PAIRS_AT_ONCE // len(ids))
+    for start in range(0, len(probes), step):
+        rows = probes[start:start + step]
+        estimate = estimated_similarity(registers[rows], registers, sizes[rows], sizes)
+        small, large = np.minimum(sizes[rows][:, None], sizes), np.maximum(sizes[rows][:, None], sizes)
         slack = 5 * np.sqrt(0.25 / np.minimum(small, buckets).clip(1))
         likely = (estimate >= percent / 100 - slack) & (100 * small >= percent * large)
-        if other is one:
-            likely &= other[None, :] > rows[:, None]
-        joined = np.array([top(k) for k in range(len(ids))])
-        likely &= joined[rows][:, None] != joined[other][None, :]
-        a, b = np.nonzero(likely)
-        order = np.argsort(-estimate[a, b], kind="stable")
-        for x, y in zip(rows[a[order]].tolist(), other[b[order]].tolist()):
-            if top(x) == top(y):
+        for x, near in zip(rows, likely):
+            others = np.flatnonzero(near & (group != group[x]))
+            if not len(others):
                 continue
-            common = len(np.intersect1d(shingles[first[x]:first[x + 1]], shingles[first[y]:first[y + 1]], assume_unique=True))
-            if 100 * common >= percent * (sizes[x] + sizes[y] - common):
-                root[top(x)] = top(y)
-                links.append((int(ids[x]), int(ids[y])))
+            own[numbers[first[x]:first[x + 1]]] = True
+            if len(others) > 16:
+                common = np.add.reduceat(own[numbers], first[:-1], dtype=np.int64)[others]
+            else:
+                common = np.array([np.count_nonzero(own[numbers[first[y]:first[y + 1]]]) for y in others])
+            own[numbers[first[x]:first[x + 1]]] = False
+            for y in others[100 * common >= percent * (sizes[x] + sizes[others] - common)]:
+                if group[x] != group[y]:
+                    group[group == group[y]] = group[x]
+                    links.append((int(ids[x]), int(ids[y])))
     return links
 
 
@@ -225,8 +220,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 5) ->
                    .select("doc_id", "n_shingles", F.explode("bands").alias("band")), "near-bands")
     centres = store(banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
                     .where(F.col("centre") != F.col("last")).drop("last"), "near-centres")
-    loose = connected_components(banded.join(centres, "band").select("doc_id", "centre"), "doc_id", "centre")
-    links = _confirmed_links(docs, prints, loose, percent, width)
+    shared = store(banded.join(centres, "band"), "near-shared")
+    links = _confirmed_links(docs, shared, percent, width)
     joined = connected_components(links, "a", "b")
     final = members.join(joined, members["class_id"] == joined["node"], "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id"))
@@ -235,26 +230,73 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 5) ->
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
-def _confirmed_links(docs: DataFrame, prints: DataFrame, loose: DataFrame, percent: int, width: int) -> DataFrame:
-    """Compare the documents of each loose group on their full sets, large groups in pairs of blocks."""
-    nodes = store(loose.join(prints.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "near-nodes")
-    sizes = store(nodes.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK), F.lit(1)).alias("blocks"),
-        F.sum("n_shingles").alias("weight")), "near-sizes")
-    packs = sizes.agg(F.ceil(F.sum("weight") / SHINGLES_PER_BLOCK)).first()[0] or 1
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    placed = nodes.join(sizes, "component").select("node", "component", "blocks", block.alias("block"))
-    tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.col("node").alias("doc_id"), "component", "block", F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(
-            F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))).alias("pack"))
+def _confirmed_links(docs: DataFrame, shared: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links that connect all similar documents of those that share a band.
+
+    Documents connected through bands form a family, which is compared as one
+    cell if it is small. In a larger one, a document's cell is one of its bands,
+    the same for all that share the least one, and a crowded cell is dealt out
+    at random. Most near copies are then connected, and ``_stragglers`` does the rest.
+    """
+    families = connected_components(shared, "doc_id", "centre")
+    nodes = store(shared.groupBy("doc_id").agg(F.first("n_shingles").alias("n_shingles"),
+                                               F.min(F.xxhash64("band")).alias("home"))
+                  .join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"), "near-nodes")
+    weight = F.sum("n_shingles")
+    large = nodes.groupBy("family").agg((weight > SHINGLES_PER_CELL).alias("large"))
+    placed = store(nodes.join(large, "family").withColumn("cell", F.when(F.col("large"), F.col("home")).otherwise(F.col("family"))),
+                   "near-placed")
+    parts = placed.groupBy("large", "cell").agg(F.ceil(weight / SHINGLES_PER_CELL).alias("parts"))
+    cells = placed.join(parts, ["large", "cell"]).select(
+        "doc_id", F.xxhash64("large", "cell", F.pmod(F.xxhash64("doc_id"), "parts")).alias("cell"), "n_shingles",
+        F.col("doc_id").alias("label"), F.lit(True).alias("probe"))
+    links = _compared(docs, cells, percent, width)
+    crowd = placed.where("large").select("doc_id")
+    if not crowd.limit(1).count():
+        return links
+    return links.union(_compared(docs, _stragglers(shared.join(crowd, "doc_id", "left_semi"), links), percent, width))
+
+
+def _stragglers(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Cells that compare, band by band, what is not yet connected to most of the band with all others of the band.
+
+    Of two unconnected documents at least one is outside the largest group of a
+    band, so no pair is left out. The cells grow with these stragglers, not with the
+    square of the band.
+    """
+    joined = connected_components(links, "a", "b")
+    labelled = store(shared.join(joined, shared["doc_id"] == joined["node"], "left").select(
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("label")), "near-labels")
+    groups = labelled.groupBy("band", "label").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("weight"))
+    bands = groups.groupBy("band").agg(
+        F.max(F.struct("members", "label", "weight")).alias("most"), F.sum("weight").alias("weight"), F.count("*").alias("groups")
+    ).where("groups > 1").select(
+        "band", F.col("most.label").alias("most"), F.ceil(F.col("weight") / SHINGLES_PER_CELL).alias("parts"),
+        F.ceil((F.col("weight") - F.col("most.weight")) / SHINGLES_PER_CELL).alias("probe_parts"))
+    rows = store(labelled.join(bands, "band").withColumn("probe", F.col("label") != F.col("most")), "near-open")
+    number = F.xxhash64("doc_id")
+
+    def dealt(rows: DataFrame, own: str, other: str, probe: bool) -> DataFrame:
+        """Each row once for every part of the other side."""
+        parts = rows.withColumn("_other", F.explode(F.sequence(F.lit(1).cast("long"), F.col(other)))).withColumn(
+            "_own", F.pmod(number, own) + 1)
+        probes, others = ("_own", "_other") if probe else ("_other", "_own")
+        return parts.select("doc_id", F.xxhash64("band", probes, others).alias("cell"), "n_shingles", "label",
+                            F.lit(probe).alias("probe"))
+
+    return dealt(rows.where("probe"), "probe_parts", "parts", True).union(dealt(rows, "parts", "probe_parts", False))
+
+
+def _compared(docs: DataFrame, cells: DataFrame, percent: int, width: int) -> DataFrame:
+    """The links found in all cells; small cells share a task."""
+    cells = store(cells, "near-cells")
+    packs = cells.agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_CELL)).first()[0] or 1
+    tasks = cells.drop("n_shingles").withColumn("pack", F.pmod("cell", F.lit(packs)))
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = table.to_pandas()
-        links = [link for _, group in rows.groupby(["component", "low", "high"], sort=False)
+        links = [link for _, group in table.to_pandas().groupby("cell", sort=False)
                  for link in _links_within(group.to_dict("list"), percent, width)]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    texts = tasks.join(docs.select("doc_id", "text"), "doc_id")
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(tasks, TASKS_BROADCAST), "doc_id")
     return store(texts.groupBy("pack").applyInArrow(compare, "a long, b long"), "near-links")

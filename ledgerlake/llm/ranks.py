@@ -11,8 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerlake.llm.storage import store
-from ledgerlake.sources.tables import bounded_broadcast
+from ledgerlake.sources.tables import bounded_broadcast, store
 
 _NUMBERS = [StructField("_part", LongType()), StructField("_place", LongType())]
 

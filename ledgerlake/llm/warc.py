@@ -19,9 +19,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerlake.llm.storage import store
 from ledgerlake.session import scratch_folder
-from ledgerlake.sources.tables import bounded_broadcast
+from ledgerlake.sources.tables import bounded_broadcast, store
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlake.llm import quality_rules
+from ledgerlake.llm import near_dedup, quality_rules
 from ledgerlake.llm.line_dedup import drop_repeated_lines
 from ledgerlake.llm.near_dedup import banding, near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, plan_windows, tokenized_pieces
@@ -75,7 +75,8 @@ def test_repeated_lines_stay_in_their_first_document(docs, texts):
         assert ((row.text or "").split("\n"), row.n_lines, row.n_dropped) == (kept or [""], len(lines), len(lines) - len(kept))
 
 
-def test_near_duplicate_groups_are_the_connected_pairs(docs, texts):
+def plain_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+    """Size of the shingle set, least connected document and whether that is itself, from all pairs of texts."""
     sets = {}
     for k, text in texts.items():
         words = WORD.findall((text or "").lower())
@@ -83,11 +84,35 @@ def test_near_duplicate_groups_are_the_connected_pairs(docs, texts):
     root = {k: k for k in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            if a < b and root[a] != root[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if r == high else r for k, r in root.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(docs).collect()}
-    assert got == {k: (len(sets[k]), root[k], root[k] == k) for k in sets}
+    return {k: (len(sets[k]), root[k], root[k] == k) for k in sets}
+
+
+def found_groups(docs) -> dict[int, tuple[int, int, bool]]:
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(docs).collect()}
+
+
+def test_near_duplicate_groups_are_the_connected_pairs(docs, texts):
+    assert found_groups(docs) == plain_groups(texts)
+
+
+@pytest.mark.parametrize("shingles_per_cell", [1 << 16, 2000])
+def test_a_large_family_of_near_copies_is_connected_across_cells(spark, monkeypatch, shingles_per_cell):
+    # Made-up variants of three texts, most pairs just below or above the threshold.
+    monkeypatch.setattr(near_dedup, "SHINGLES_PER_CELL", shingles_per_cell)
+    draw, texts = random.Random(8), {}
+    for family in range(3):
+        words = [f"f{family}w{k}" for k in range(120)]
+        for _ in range(90):
+            variant = words.copy()
+            for at in draw.sample(range(120), draw.randint(1, 4)):
+                variant[at] = f"new{draw.randrange(10 ** 6)}"
+            texts[len(texts)] = " ".join(variant)
+    expected = plain_groups(texts)
+    assert 20 < sum(kept for _, _, kept in expected.values()) < 250
+    assert found_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
 
 
 def test_the_corpus_keeps_one_of_two_texts_at_80_percent(spark):
