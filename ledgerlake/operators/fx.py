@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerlake.functions.dates import epoch_to_timestamp, exchange_date
+from ledgerlake.sources.tables import bounded_broadcast
 
 PAIR = ["source_currency", "target_currency"]
 
 EXACT = "decimal(36,18)"
+LOOKUP_BROADCAST_ROWS = 100_000
 
 # JSON value kinds as Spark's variant type names them.
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -322,7 +324,7 @@ def rate_calendar(usd_daily: DataFrame, end_date: Column | str | dt.date) -> Dat
 
 def lookup_rate_calendar(silver: DataFrame, lookup: DataFrame, end_date: str | dt.date = "2025-12-31") -> DataFrame:
     """Daily USD rate for every lookup currency and day up to ``end_date``, carried forward over gaps."""
-    codes = F.broadcast(lookup.select("currency").distinct())
+    codes = bounded_broadcast(lookup.select("currency").distinct(), LOOKUP_BROADCAST_ROWS)
     daily = usd_daily_rates(silver).join(codes, "currency", "left_semi")
     return rate_calendar(daily, end_date).select("currency", "calendar_date", "rate_date", "usd_rate", "days_stale")
 
@@ -334,7 +336,7 @@ def cross_rates(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     side holds at most one row per lookup currency, so the join is bounded by the
     lookup, not by the data.
     """
-    codes = F.broadcast(lookup.select("currency").distinct())
+    codes = bounded_broadcast(lookup.select("currency").distinct(), LOOKUP_BROADCAST_ROWS)
     daily = usd_daily_rates(silver).join(codes, "currency", "left_semi")
     a = daily.select(F.col("rate_date").alias("exchange_date"), F.col("currency").alias("from_currency"),
                      F.col("usd_rate").alias("from_rate"))
@@ -407,3 +409,23 @@ def stale_payloads(landed: DataFrame) -> DataFrame:
         epoch_to_timestamp(F.col("newest")).alias("newest_quote_time"),
         (F.col("newest") - F.col("time_last_update_unix")).cast("bigint").alias("lag_seconds"),
     )
+
+
+def rates_filled_by_cross(silver: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Daily USD rate of every lookup currency, taken through another base on days when the USD base lacks it.
+
+    ``via_base`` names that base, the first in the alphabet with daily rates to both the
+    currency and USD on the same date; it is null for a direct rate, which is never replaced.
+    """
+    rate = F.col("exchange_rate")
+    daily = first_rate_per_day(silver.where((rate > 0) & (rate < float("inf")) & ~F.isnan(rate)))
+    quoted = daily.join(bounded_broadcast(lookup.select(F.col("currency").alias("target_currency")).distinct(), LOOKUP_BROADCAST_ROWS),
+                        "target_currency").select(F.col("target_currency").alias("currency"), "exchange_date", "source_currency", rate)
+    in_usd = daily.where((F.col("target_currency") == "USD") & (F.col("source_currency") != "USD")).select(
+        "source_currency", "exchange_date", F.col("exchange_rate").alias("usd"))
+    direct = F.col("source_currency") == "USD"
+    ways = quoted.join(in_usd, ["source_currency", "exchange_date"], "left").where(direct | F.col("usd").isNotNull()).select(
+        "currency", "exchange_date", F.when(~direct, F.col("source_currency")).alias("via_base"),
+        F.when(direct, rate).otherwise(rate / F.col("usd")).alias("usd_rate"))
+    best = F.min(F.struct("via_base", "usd_rate")).alias("way")  # null, a direct rate, is the least
+    return ways.groupBy("currency", "exchange_date").agg(best).select("currency", "exchange_date", "way.usd_rate", "way.via_base")

@@ -32,18 +32,22 @@ def _date(value: str | dt.date | Column) -> Column:
 
 # ---------------------------------------------------------------- payment pools
 
-def due_loans(loans: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Classify loans originated on or before ``as_of`` as 'due' or 'off_cycle'.
+def is_due_on(day: Column, origination_date: Column) -> Column:
+    """Whether a loan is due for payment on ``day``: near its due day of the month, and more than 25 days old.
 
-    A loan is due when the day of month of ``as_of`` is within 3 days of its due
-    day (or 27 or more apart, wrapping round a month, month length ignored) and
-    it is more than 25 days old.
+    Near is within 3 days, or 27 or more apart, which wraps round a month whatever its length.
     """
+    diff = F.abs(F.dayofmonth(day) - F.dayofmonth(origination_date))
+    return ((diff <= 3) | (diff >= 27)) & (F.datediff(day, origination_date) > 25)
+
+
+def due_loans(loans: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Classify loans originated on or before ``as_of`` as 'due' or 'off_cycle'."""
     d = _date(as_of)
     due_day = F.dayofmonth("origination_date")
     age = F.datediff(d, F.col("origination_date"))
     diff = F.abs(F.dayofmonth(d) - due_day)
-    pool = F.when(((diff <= 3) | (diff >= 27)) & (age > 25), F.lit("due")).otherwise(F.lit("off_cycle"))
+    pool = F.when(is_due_on(d, F.col("origination_date")), F.lit("due")).otherwise(F.lit("off_cycle"))
     return loans.where(F.col("origination_date") <= d).select(
         "loan_id", "origination_date", due_day.cast("int").alias("due_day"), age.cast("int").alias("age_days"),
         diff.cast("int").alias("day_diff"), pool.alias("pool"), "monthly_emi", "currency",

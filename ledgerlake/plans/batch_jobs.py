@@ -12,9 +12,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import fx, identity, ledger, loans, marts, payments, quality, risk_model
+from ledgerlake.operators import (
+    fx, identity, ledger, loans, marts, matching, payments, quality, restatements, returns, risk_model,
+)
 from ledgerlake.session import ensure_utc
-from ledgerlake.sources.tables import read_table
+from ledgerlake.schemas import LOAN_SILVER_COLUMNS
+from ledgerlake.sources.tables import read_table, store
 
 
 class LendingInputs:
@@ -60,6 +63,16 @@ class LendingInputs:
     def payments_silver(self) -> DataFrame:
         return payments.payments_silver(self.payment_drops)
 
+    @cached_property
+    def stored_loans(self) -> DataFrame:
+        """Silver loans, derived once for jobs that read them several times."""
+        return store(self.loans_silver, "loans-silver")
+
+    @cached_property
+    def stored_payments(self) -> DataFrame:
+        """Silver payments, derived once for jobs that read them several times."""
+        return store(self.payments_silver, "payments-silver")
+
     @cached_property
     def adjusted(self) -> DataFrame:
         return payments.payments_currency_adjusted(self.payments_silver, self.fx_silver)
@@ -358,3 +371,33 @@ def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_fx_translation(spark: SparkSession, root: str) -> DataFrame:
     i = LendingInputs(spark, root)
     return marts.portfolio_fx_translation(ledger.month_end_snapshots(i.loans_silver, i.payments_silver), i.fx_silver)
+
+
+# ---------------------------------------------------------------- returns, matching and restatements
+
+def realised_yield(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return returns.realised_yield(i.stored_loans, i.payments_silver)
+
+
+def loan_loss_provisions(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return returns.loan_loss_provisions(i.stored_loans, i.stored_payments)
+
+
+def unapplied_payment_matching(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    attached = payments.attach_loan_attributes(i.stored_payments, i.stored_loans)
+    return matching.unapplied_payments(attached, i.stored_loans, i.stored_payments)
+
+
+def balance_restatements(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    loan_lines = loans.typed_loan_lines(i.loan_extracts, i.lookup).where("quarantine_reason IS NULL").select(*LOAN_SILVER_COLUMNS)
+    return restatements.balance_restatements(loan_lines, payments.typed_payment_lines(i.payment_drops), i.stored_loans,
+                                             i.stored_payments)
+
+
+def fx_rate_gaps_filled_by_cross(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return fx.rates_filled_by_cross(fx.fx_quotes(i.table("fx_base_landed")), i.lookup)
