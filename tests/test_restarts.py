@@ -6,16 +6,17 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import loans, payments
 from ledgerlake.plans import fx_job, lending_job
 from ledgerlake.plans.lending_job import LendingLayout
 from ledgerlake.sources.files import write_csv_drops, write_ndjson_extracts
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.collections import daily_totals, read_totals, run_collections_stream
+from ledgerlake.streaming import collections
+from ledgerlake.streaming.collections import read_totals, run_collections_stream
 from ledgerlake.streaming.deliveries import DeliveryTable
 from ledgerlake.streaming.ingest import loan_extracts_bronze, payment_drops_bronze
-from ledgerlake.streaming.merge import KeyedTable
 from tests.frames import spark_rows
 from tests.test_streaming import DAY, T0, body, responses
 
@@ -68,11 +69,13 @@ def test_loan_upsert_resumes(spark, workdir, small, stop_after):
 def test_collections_stream_resumes(spark, workdir, small, stop_after):
     drops = read_table(spark, small, "payment_drops")
     write_csv_drops(drops, f"{workdir}/drops").count()
-    stop_after(KeyedTable, "merge")
+    stop_after(collections, "daily_totals")
     with pytest.raises(StreamingQueryException):
         run_collections_stream(spark, payment_drops_bronze(spark, f"{workdir}/drops"), f"{workdir}/state", f"{workdir}/ckpt")
     run_collections_stream(spark, payment_drops_bronze(spark, f"{workdir}/drops"), f"{workdir}/state", f"{workdir}/ckpt")
-    want = daily_totals(payments.payments_silver(drops))
+    want = payments.payments_silver(drops).where("status = 'SETTLED'").groupBy("payment_date", "currency").agg(
+        F.count("*").alias("payment_count"), F.count_distinct("loan_reference_id").alias("loan_count"),
+        F.sum("amount").cast("decimal(18,2)").alias("amount_local"))
     assert spark_rows(read_totals(spark, f"{workdir}/state"), want.columns) == spark_rows(want, want.columns)
 
 
