@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.llm.text_arrays import SPACE, Chunk, Fingerprints, chunks, keyed, owners, windows_of
 
@@ -115,32 +115,24 @@ RULES = (
     Rule("word_length", lambda s: (s["word_chars"] < 3 * s["n_words"]) | (s["word_chars"] > 12 * s["n_words"])),
     Rule("capitals", lambda s: 2 * s["n_upper"] > s["n_letters"]),
 )
+SAMPLE_TEXT_BYTES = 1 << 16
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> tuple[Rule, ...]:
     """The rules by falling rejection per second, each measured alone on up to ``sample_rows`` documents.
 
-    Only the speed of the cascade depends on the sample. Rules that reject
-    nothing there come last, the cheapest first.
+    Only the speed of the cascade depends on the sample, which is taken from the
+    first partitions that have enough rows, without texts over ``SAMPLE_TEXT_BYTES``. Rules
+    that reject nothing there come last, the cheapest first.
     """
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seconds, rejected = np.zeros(len(rules)), np.zeros(len(rules), np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                for k, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    alone = Chunk(chunk.first, chunk.data, chunk.bounds)
-                    rejected[k] += int(rule.rejects(TextStatistics(alone)).sum())
-                    seconds[k] += time.perf_counter() - began
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rules))), pa.array(seconds), pa.array(rejected)],
-                                         ["rule", "seconds", "rejected"])
-
     seconds, rejected = [0.0] * len(rules), [0] * len(rules)
-    sample = docs.select("text").limit(sample_rows)
-    for row in sample.mapInArrow(measure, "rule long, seconds double, rejected long").collect():
-        seconds[row["rule"]] += row["seconds"]
-        rejected[row["rule"]] += row["rejected"]
+    sample = docs.select("text").where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).take(sample_rows)
+    for chunk in chunks(pa.array([row["text"] for row in sample], pa.string())):
+        for k, rule in enumerate(rules):
+            began = time.perf_counter()
+            rejected[k] += int(rule.rejects(TextStatistics(Chunk(chunk.first, chunk.data, chunk.bounds))).sum())
+            seconds[k] += time.perf_counter() - began
     best = sorted(range(len(rules)), key=lambda k: (-rejected[k] / max(seconds[k], 1e-9), seconds[k]))
     return tuple(rules[k] for k in best)
 
