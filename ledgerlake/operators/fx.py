@@ -94,6 +94,19 @@ def _value_kind(v: Column, text: Column) -> Column:
     )
 
 
+def rate_entries(bodies: DataFrame) -> DataFrame:
+    """Every rates entry of accepted payloads: its ``kind``, and its number as ``rate`` or its text as ``set_aside``."""
+    texts = "map<string,string>"
+    entries = bodies.select(
+        "request_id", F.from_json(F.try_element_at(F.from_json("body", texts), F.lit("rates")), texts).alias("written"),
+        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.rates", "map<string,variant>")).alias("currency", "value"))
+    written = F.try_element_at("written", F.col("currency"))
+    number = F.col("kind").isin("integer", "double")
+    return entries.select("request_id", "currency", written.alias("text"), _value_kind(F.col("value"), written).alias("kind")).select(
+        "request_id", "currency", "kind", F.when(number, F.col("text").try_cast("double")).alias("rate"),
+        F.when(F.col("kind").isNotNull() & ~number, F.col("text")).alias("set_aside"))
+
+
 def payload_field_profile(bodies: DataFrame) -> DataFrame:
     """Every field path of accepted payloads with its value type and first and last appearance.
 
