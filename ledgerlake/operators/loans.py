@@ -67,9 +67,30 @@ def _trim(c: Column) -> Column:
     return F.trim(c)
 
 
+# Why a line is kept out of silver, by the first column that fails.
+LOAN_REASONS = {
+    "loan_id": "missing_loan_id",
+    "origination_date": "invalid_origination_date",
+    "currency": "unknown_currency",
+    "principal_amount": "missing_principal",
+    "term_months": "missing_term",
+}
+
+
+def loan_check_columns() -> dict[str, Column]:
+    """Per checked column, an expression that is true when its typed value passes; ``_code`` is the currency's match in the lookup."""
+    return {
+        "loan_id": F.coalesce(F.col("loan_id") != "", F.lit(False)),
+        "origination_date": F.col("origination_date").isNotNull(),
+        "currency": F.col("_code").isNotNull(),
+        "principal_amount": F.col("principal_amount").isNotNull(),
+        "term_months": F.col("term_months").isNotNull(),
+    }
+
+
 def typed_loan_lines(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every raw loan line typed into silver columns, with a quarantine reason (null when valid)
-    and the raw record kept as the struct column ``raw``."""
+    """Every raw loan line typed into silver columns, with all its failing columns, a quarantine reason
+    (null when valid) and the raw record kept as the struct column ``raw``."""
     codes = bounded_broadcast(lookup.select(F.col("currency").alias("_code")).distinct(), LOOKUP_BROADCAST_ROWS)
     bd, lt = F.col("borrower_details"), F.col("loan_terms")
     rp, dm, fs = F.col("risk_profile"), F.col("device_metadata"), F.col("funding_status")
@@ -112,14 +133,9 @@ def typed_loan_lines(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         F.struct(*[F.col(f.name) for f in LOAN_RECORD_SCHEMA.fields]).alias("raw"),
     )
     checked = typed.join(codes, typed["currency"] == codes["_code"], "left")
-    reason = (
-        F.when(F.col("loan_id").isNull() | (F.col("loan_id") == ""), F.lit("missing_loan_id"))
-        .when(F.col("origination_date").isNull(), F.lit("invalid_origination_date"))
-        .when(F.col("_code").isNull(), F.lit("unknown_currency"))
-        .when(F.col("principal_amount").isNull(), F.lit("missing_principal"))
-        .when(F.col("term_months").isNull(), F.lit("missing_term"))
-    )
-    return checked.select(*LOAN_SILVER_COLUMNS, "raw", reason.alias("quarantine_reason"))
+    failed = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in loan_check_columns().items()]))
+    reason = F.coalesce(*[F.when(~ok, F.lit(LOAN_REASONS[name])) for name, ok in loan_check_columns().items()])
+    return checked.select(*LOAN_SILVER_COLUMNS, "raw", failed.alias("failed_columns"), reason.alias("quarantine_reason"))
 
 
 def loan_quarantine(raw: DataFrame, lookup: DataFrame) -> DataFrame:

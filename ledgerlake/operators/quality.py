@@ -7,6 +7,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlake.operators.loans import typed_loan_lines
+from ledgerlake.operators.payments import payment_check_columns, with_check_result
 from ledgerlake.schemas import PAYMENT_STATUSES, RISK_TIERS
 
 
@@ -84,3 +86,38 @@ def lending_data_tests(loans: DataFrame, payments: DataFrame, gold_rates: DataFr
             unique=[["exchange_date", "source_currency", "target_currency"]],
         ),
     ])
+
+
+# ---------------------------------------------------------------- failing values by file
+
+def _failing_values(lines: DataFrame, feed: str, file_column: str, values: dict[str, Column]) -> DataFrame:
+    """Per file and column of ``values``, the values that ``failed_columns`` names, split into missing and invalid ones.
+
+    A file's counts are summed in its tasks before the shuffle; only these sums are turned into a row for each column.
+    """
+    counts = [F.count(F.lit(1)).alias("line_count")]
+    for name, value in values.items():
+        fails, blank = F.array_contains("failed_columns", name), F.coalesce(F.trim(value.cast("string")) == "", F.lit(True))
+        counts += [F.count_if(fails & blank).alias(f"{name}_missing"), F.count_if(fails & ~blank).alias(f"{name}_invalid")]
+    per_column = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"{name}_missing").alias("missing_count"),
+                 F.col(f"{name}_invalid").alias("invalid_count")) for name in values])).alias("c")
+    return lines.groupBy(F.col(file_column).alias("file_name")).agg(*counts).select(
+        F.lit(feed).alias("feed"), "file_name", "line_count", per_column).select(
+        "feed", "file_name", "c.column_name", "line_count", "c.missing_count", "c.invalid_count").where(
+        F.col("missing_count") + F.col("invalid_count") > 0)
+
+
+def strict_schema_report(raw_loans: DataFrame, raw_payments: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Which file broke which column of its feed's silver schema, and how often.
+
+    The checks are those of the silver jobs, so a line is kept out of silver
+    exactly when one of its columns is counted here. Every line and every
+    failing column counts. A value is missing when it is null, empty or only spaces.
+    """
+    terms = F.col("raw.loan_terms")
+    loan_values = {name: F.col(f"raw.{name}") for name in ("loan_id", "origination_date", "currency")} | {
+        name: terms.getField(name) for name in ("principal_amount", "term_months")}
+    payment_values = {name: F.col(name) for name in payment_check_columns()}
+    return _failing_values(typed_loan_lines(raw_loans, lookup), "loans", "extract_file", loan_values).unionByName(
+        _failing_values(with_check_result(raw_payments), "payments", "source_file", payment_values))

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import (
-    fx, identity, ledger, loans, marts, matching, payments, quality, restatements, returns, risk_model,
+    credit_history, fx, identity, ledger, loans, marts, matching, outlook, payments, quality, restatements, returns, risk_model,
 )
 from ledgerlake.session import ensure_utc
 from ledgerlake.schemas import LOAN_SILVER_COLUMNS
@@ -401,3 +401,25 @@ def balance_restatements(spark: SparkSession, root: str) -> DataFrame:
 def fx_rate_gaps_filled_by_cross(spark: SparkSession, root: str) -> DataFrame:
     i = LendingInputs(spark, root)
     return fx.rates_filled_by_cross(fx.fx_quotes(i.table("fx_base_landed")), i.lookup)
+
+
+# ---------------------------------------------------------------- credit history, outlook and schema failures
+
+def credit_history_at_application(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return credit_history.credit_history_at_application(i.stored_loans, i.payments_silver, i.fx_silver)
+
+
+def collections_forecast(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return outlook.collections_forecast(i.loans_silver, i.payments_silver)
+
+
+def fx_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return outlook.fx_value_at_risk(i.state(), i.fx_silver)
+
+
+def strict_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    i = LendingInputs(spark, root)
+    return quality.strict_schema_report(i.loan_extracts, i.payment_drops, i.lookup)
