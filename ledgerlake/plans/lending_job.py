@@ -92,6 +92,7 @@ def merge_loans(spark: SparkSession, raw_lines: DataFrame, lookup: DataFrame, la
     query = raw_lines.writeStream.foreachBatch(apply).option("checkpointLocation", layout.checkpoint("silver_loans")) \
         .trigger(availableNow=True).start()
     query.awaitTermination()
+    table.merge_runs(spark)
 
 
 def merge_payments(spark: SparkSession, raw_lines: DataFrame, layout: LendingLayout) -> None:
@@ -108,6 +109,7 @@ def merge_payments(spark: SparkSession, raw_lines: DataFrame, layout: LendingLay
     query = raw_lines.writeStream.foreachBatch(apply) \
         .option("checkpointLocation", layout.checkpoint("silver_payments")).trigger(availableNow=True).start()
     query.awaitTermination()
+    table.merge_runs(spark)
 
 
 def silver_loans(spark: SparkSession, layout: LendingLayout) -> DataFrame:
