@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from math import ceil, log, log1p, prod
 
 import numpy as np
@@ -158,21 +159,21 @@ def _fingerprint_documents(docs: DataFrame, percent: int, width: int) -> DataFra
         fingerprint, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
 
 
-def _links_within(members: dict, percent: int, width: int) -> list[tuple[int, int]]:
+def _links_within(members: pa.Table, percent: int, width: int) -> list[tuple[int, int]]:
     """Confirmed links between the probes of a cell and all its documents.
 
     Two documents whose labels are equal, or that earlier links connect, are not
     compared, so the links are fewer than the documents.
     """
-    ids, group = np.array(members["doc_id"]), np.unique(members["label"], return_inverse=True)[1]
-    parts = [shingle_sets(chunk, width) for chunk in chunks(pa.array(members["text"], pa.string()))]
+    ids, group = members["doc_id"].to_numpy(), np.unique(members["label"].to_numpy(), return_inverse=True)[1]
+    parts = [shingle_sets(chunk, width) for chunk in chunks(pa.concat_arrays(members["text"].chunks))]
     buckets = prod(banding(percent))
     registers = np.concatenate([sketches(*part, buckets) for part in parts])
     shingles, sizes = np.concatenate([part[0] for part in parts]), np.concatenate([np.diff(part[1]) for part in parts])
     first = np.append(0, np.cumsum(sizes))
     numbers = np.unique(shingles, return_inverse=True)[1]
     own = np.zeros(len(shingles), bool)
-    probes = np.flatnonzero(np.array(members["probe"]))
+    probes = np.flatnonzero(members["probe"].to_numpy())
     links = []
     step = max(1, PAIRS_AT_ONCE // len(ids))
     for start in range(0, len(probes), step):
@@ -294,8 +295,10 @@ def _compared(docs: DataFrame, cells: DataFrame, percent: int, width: int) -> Da
     tasks = cells.drop("n_shingles").withColumn("pack", F.pmod("cell", F.lit(packs)))
 
     def compare(table: pa.Table) -> pa.Table:
-        links = [link for _, group in table.to_pandas().groupby("cell", sort=False)
-                 for link in _links_within(group.to_dict("list"), percent, width)]
+        table = table.sort_by("cell")
+        cuts = [0, *(np.flatnonzero(np.diff(table["cell"].to_numpy())) + 1), len(table)]
+        links = [link for start, end in pairwise(cuts)
+                 for link in _links_within(table.slice(start, end - start), percent, width)]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     texts = docs.select("doc_id", "text").join(bounded_broadcast(tasks, TASKS_BROADCAST), "doc_id")
