@@ -28,6 +28,7 @@ from ledgerlake.llm.text_arrays import Chunk, Fingerprints, binary_column, chunk
 from ledgerlake.sources.tables import store
 
 DIGIT_BYTES = 32
+TEXTS_AT_ONCE = 2500  # whose runs a task holds before it sends them on
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -70,9 +71,9 @@ def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
 
 
 def _suffix_entries(docs: DataFrame, length: int, slices: int) -> DataFrame:
-    """Packed runs by slice of the first digit, each text under a run once per batch; and the batch's own repeats."""
+    """Packed runs by slice of the first digit, each text under a run once per part of a batch; and the part's own repeats."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             order = np.argsort(ids, kind="stable")
             ids, found = ids[order], []
