@@ -11,12 +11,15 @@ next digit:
    of the first of them.
 3. Runs that share the first digit only are sorted by every passage in them.
 
-So one entry per 30 bytes or so is shuffled, not one per byte.
+So one entry per 30 bytes or so is shuffled, not one per byte. Digits are dealt to
+slices whose number follows the size of the texts. A task sorts its slices and
+reads them one after another, so its memory is that of one slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,9 @@ from ledgerlake.sources.tables import store
 
 DIGIT_BYTES = 32
 TEXTS_AT_ONCE = 2500  # whose runs a task holds before it sends them on
+SLICE_BYTES = 1 << 23  # of text, on average, whose runs meet in one slice
+TASK_BYTES = 1 << 26
+MOST_TASKS = 50_000
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -70,6 +76,22 @@ def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
                                       list(columns))
 
 
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of one value of ``key`` after another, from batches that come sorted by it."""
+    held, value = [], None
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else []
+        for start, end in pairwise(cuts):
+            if held and keys[start] != value:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            value = keys[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _suffix_entries(docs: DataFrame, length: int, slices: int) -> DataFrame:
     """Packed runs by slice of the first digit, each text under a run once per part of a batch; and the part's own repeats."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,14 +108,19 @@ def _suffix_entries(docs: DataFrame, length: int, slices: int) -> DataFrame:
             again = np.ones(len(doc), bool)
             again[own] = False
             spans = merge_spans(doc[again], start[again], (start + more + length)[again])
-            slice_of = ((digit[own] >> np.uint64(40)) * np.uint64(slices)) >> np.uint64(24)
-            own = own[np.argsort(slice_of, kind="stable")]
-            cuts = np.append(0, np.cumsum(np.bincount(slice_of.astype(np.int64), minlength=slices)))
+            digit = mix(digit)  # the least hashes are all small, so as they stand most would fall into one slice
+            slice_of = ((digit[own] >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+            order = np.argsort(slice_of, kind="stable")
+            own, slice_of = own[order], slice_of[order]
+            filled, cuts = np.unique(slice_of, return_index=True)
+            if not len(filled):
+                continue
+            cuts = np.append(cuts, len(own))
             packed = {"digit": digit[own].astype(np.uint32), "content": content[own], "doc": doc[own],
                       "start": start[own].astype(np.int32), "more": more[own].astype(np.int32)}
-            yield _batch({"slice": np.arange(slices, dtype=np.int32), **{
+            yield _batch({"slice": filled.astype(np.int32), **{
                 name: binary_column(values.view(np.uint8), cuts * values.itemsize) for name, values in packed.items()},
-                "spans": pa.array([np.stack(spans).tobytes()] + [b""] * (slices - 1), pa.binary())})
+                "spans": pa.array([np.stack(spans).tobytes()] + [b""] * (len(filled) - 1), pa.binary())})
 
     return docs.mapInArrow(find, "slice int, digit binary, content binary, doc binary, start binary, more binary, "
                                  "spans binary")
@@ -104,23 +131,19 @@ def _second_digit(length: int):
     kinds = {"digit": np.uint32, "content": np.uint64, "doc": np.int64, "start": np.int32, "more": np.int32}
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[str, list] = {name: [] for name in ("slice", *kinds)}
-        for batch in batches:
-            rows = {name: batch.column(name).to_pylist() for name in (*kinds, "spans")}
-            for k, number in enumerate(batch.column("slice").to_pylist()):
-                for name, kind in kinds.items():
-                    parts[name].append(np.frombuffer(rows[name][k], kind))
-                parts["slice"].append(np.full(len(parts["doc"][-1]), number, np.int64))
-                if rows["spans"][k]:
-                    doc, start, end = np.frombuffer(rows["spans"][k], np.int64).reshape(3, -1)
-                    yield _batch({"doc_id": doc, "start": start, "end": end, "digit": pa.nulls(len(doc), pa.int64())})
-        if not parts["doc"]:
-            return
-        part, digit, content, doc, start, more = (np.concatenate(parts[name]) for name in ("slice", *kinds))
+        for table in _groups(batches, "slice"):
+            for spans in filter(None, table["spans"].to_pylist()):
+                doc, start, end = np.frombuffer(spans, np.int64).reshape(3, -1)
+                yield _batch({"doc_id": doc, "start": start, "end": end, "digit": pa.nulls(len(doc), pa.int64())})
+            yield from second_digit(table["slice"][0].as_py(), *(
+                np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()))
+
+    def second_digit(part: int, digit: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray,
+                     more: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((start, doc, content))
         content, doc, start = content[order], doc[order], start[order].astype(np.int64)
         end = start + more[order] + length
-        digit = (part[order] << 32) | digit[order]
+        digit = (part << 32) | digit[order].astype(np.int64)
         again = np.zeros(len(doc), bool)
         again[1:] = content[1:] == content[:-1]
         yield _batch({"doc_id": doc[again], "start": start[again], "end": end[again],
@@ -148,10 +171,11 @@ def _texts_under(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _every_passage(length: int):
     """Sort all passages of runs with the same first digit; those with an earlier equal are spans."""
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        digit, doc, start = (table.column(name).to_numpy() for name in ("digit", "doc_id", "start"))
+        for table in _groups(batches, "slice"):
+            yield every_passage(table)
+
+    def every_passage(table: pa.Table) -> pa.RecordBatch:
+        digit, doc, start = (table[name].to_numpy() for name in ("digit", "doc_id", "start"))
         parts = []
         for chunk in chunks(pa.concat_arrays(table.column("text").chunks)):
             passages = np.diff(chunk.bounds) - length + 1
@@ -165,7 +189,7 @@ def _every_passage(length: int):
         again = order[1:][prints[order[1:]] == prints[order[:-1]]]
         again = again[np.lexsort((start[again], doc[again]))]
         doc, start, end = merge_spans(doc[again], start[again], start[again] + length)
-        yield _batch({"doc_id": doc, "start": start, "end": end})
+        return _batch({"doc_id": doc, "start": start, "end": end})
 
     return resolve
 
@@ -184,15 +208,17 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, whole_characters:
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "spans")
     text = docs.columns.index("text")
-    slices = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(size // TASK_BYTES, MOST_TASKS))
+    slices = max(2 * tasks, size // SLICE_BYTES)
     entries = _suffix_entries(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), length, slices)
-    # With a stated number of partitions adaptive execution merges none, so a task holds a slice or a few.
-    found = store(entries.repartition(slices, "slice").mapInArrow(
+    found = store(entries.repartition(tasks, "slice").sortWithinPartitions("slice").mapInArrow(
         _second_digit(length), "doc_id long, start long, end long, digit long"), "passage-runs")
     runs = found.where("digit IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "digit")).alias("runs"))
     left = docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
     under = left.mapInArrow(_texts_under, "digit long, doc_id long, start long, text binary")
-    late = under.repartition(slices, "digit").mapInArrow(_every_passage(length), "doc_id long, start long, end long")
+    late = under.withColumn("slice", F.pmod(F.xxhash64("digit"), F.lit(slices))).repartition(
+        tasks, "slice").sortWithinPartitions("slice").mapInArrow(_every_passage(length), "doc_id long, start long, end long")
     spans = found.where("digit IS NULL").drop("digit").union(late).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 

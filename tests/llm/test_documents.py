@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from ledgerlake.llm import near_dedup, quality_rules
 from ledgerlake.llm.line_dedup import drop_repeated_lines
 from ledgerlake.llm.near_dedup import banding, near_duplicate_groups
 from ledgerlake.llm.packing import place_pieces, plan_windows, tokenized_pieces
-from ledgerlake.llm.passage_dedup import drop_repeated_passages
+from ledgerlake.llm.passage_dedup import _groups, _suffix_entries, drop_repeated_passages
 from ledgerlake.llm.quality_rules import RULES, STATISTICS, judge_documents, keep_good_documents
 from ledgerlake.llm.sharding import best_fit, shard_documents
 
@@ -230,3 +231,17 @@ def test_empty_tables_give_empty_results(nothing):
 def test_digest_of_kept_text_is_that_of_its_bytes(docs):
     row = drop_repeated_passages(docs).select("kept", F.sha2("kept", 256).alias("digest")).first()
     assert row.digest == hashlib.sha256(bytes(row.kept)).hexdigest()
+
+
+def test_runs_of_suffixes_spread_over_all_slices(spark):
+    rng = random.Random(5)
+    texts = [(k, " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(400))) for k in range(40)]
+    entries = _suffix_entries(spark.createDataFrame(texts, "doc_id long, text string"), 100, 16)
+    sizes = [r.size for r in entries.groupBy("slice").agg(F.sum(F.octet_length("doc")).alias("size")).collect()]
+    assert len(sizes) == 16 and max(sizes) < 2 * min(sizes)
+
+
+def test_groups_of_a_sorted_stream_stay_whole_across_batches():
+    batches = [pa.record_batch({"k": pa.array(k, pa.int32())}) for k in ([], [1, 1, 2], [2], [2, 3, 5], [6])]
+    assert [t["k"].to_pylist() for t in _groups(iter(batches), "k")] == [[1, 1], [2, 2, 2], [3], [5], [6]]
+    assert not list(_groups(iter(batches[:1]), "k"))
