@@ -32,6 +32,7 @@ from ledgerlake.sources.tables import store
 
 DIGIT_BYTES = 32
 TEXTS_AT_ONCE = 2500  # whose runs a task holds before it sends them on
+BYTES_AT_ONCE = 1 << 17  # of text that are fingerprinted together
 SLICE_BYTES = 1 << 23  # of text, on average, whose runs meet in one slice
 TASK_BYTES = 1 << 26
 MOST_TASKS = 50_000
@@ -99,7 +100,7 @@ def _suffix_entries(docs: DataFrame, length: int, slices: int) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             order = np.argsort(ids, kind="stable")
             ids, found = ids[order], []
-            for chunk in chunks(batch.column(1).take(pa.array(order))):
+            for chunk in chunks(batch.column(1).take(pa.array(order)), BYTES_AT_ONCE):
                 first, last, digit, content = suffix_runs(chunk, length)
                 text = np.searchsorted(chunk.bounds, first, "right") - 1
                 found.append((ids[chunk.first + text], first - chunk.bounds[text], last - first, digit, content))
@@ -177,7 +178,7 @@ def _every_passage(length: int):
     def every_passage(table: pa.Table) -> pa.RecordBatch:
         digit, doc, start = (table[name].to_numpy() for name in ("digit", "doc_id", "start"))
         parts = []
-        for chunk in chunks(pa.concat_arrays(table.column("text").chunks)):
+        for chunk in chunks(pa.concat_arrays(table.column("text").chunks), BYTES_AT_ONCE):
             passages = np.diff(chunk.bounds) - length + 1
             run = np.repeat(np.arange(len(chunk)), passages)
             step = np.arange(len(run)) - np.repeat(np.cumsum(passages) - passages, passages)
@@ -224,7 +225,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, whole_characters:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(text)):
+            for chunk in chunks(batch.column(text), BYTES_AT_ONCE):
                 rows = batch.slice(chunk.first, len(chunk))
                 found = rows.column("spans")
                 owner = pa.compute.list_parent_indices(found).to_numpy()
