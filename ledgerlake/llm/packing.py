@@ -21,6 +21,7 @@ from ledgerlake.llm.text_arrays import binary_column, chunks
 from ledgerlake.llm.tokens import WordEncoder
 
 END_OF_TEXT = 1
+BYTES_AT_ONCE = 1 << 18  # of text that are tokenized together
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, window: int = 2048) -> DataFrame:
@@ -39,7 +40,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, window: int = 2048) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(SparkFiles.get(name))
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), BYTES_AT_ONCE):
                 ids, first = encoder.encode(chunk)
                 ids = np.insert(ids, first[1:], END_OF_TEXT).astype("<u4")
                 first = first + np.arange(len(first))
