@@ -193,6 +193,19 @@ def test_recovered_failures_within_seven_days(spark):
     assert (r.attempts, r.failed, r.recovered, r.recovery_rate) == (5, 2, 1, 0.5)
 
 
+def test_recoveries_are_found_without_sending_payments_to_every_task(spark, workdir):
+    spark.createDataFrame([
+        ("T1", "l1", Decimal("5.00"), "PHP", "FAILED", d("2024-01-01")),
+        ("T2", "l1", Decimal("5.00"), "PHP", "SETTLED", d("2024-01-03")),
+        ("T3", "l1", Decimal("5.00"), "PHP", "FAILED", None),
+        ("T4", "l1", Decimal("5.00"), "PHP", "SETTLED", None),
+    ], PAYMENTS).withColumn("payment_channel", F.lit("GCash")).write.parquet(f"{workdir}/payments")
+    rates = payments.channel_failure_rates(spark.read.parquet(f"{workdir}/payments"))
+    assert {r.year_month: (r.attempts, r.failed, r.recovered) for r in rates.collect()} == {
+        "2024-01": (2, 1, 1), None: (2, 1, 0)}
+    assert "Broadcast" not in rates._jdf.queryExecution().executedPlan().toString()
+
+
 def test_identity_clusters_follow_chains(spark):
     # Made-up borrower details for the test.
     loans = spark.createDataFrame([
