@@ -14,7 +14,7 @@ from ledgerlake.schemas import FX_LANDED_SCHEMA, PAYMENT_DROP_SCHEMA
 from ledgerlake.sources.files import write_csv_drops, write_named_files
 from ledgerlake.streaming.collections import read_totals, run_collections_stream
 from ledgerlake.streaming.fx_stream import read_latest_version, run_latest_quote_stream
-from ledgerlake.streaming.ingest import drain_available, json_lines_bronze, payment_drops_bronze
+from ledgerlake.streaming.ingest import drain_available, json_lines_bronze, landed_payloads_bronze, payment_drops_bronze
 from tests.frames import spark_rows
 
 RESPONSES = "request_id bigint, fetched_at timestamp, status_code int, body string"
@@ -144,6 +144,13 @@ def test_collections_stream_moves_resent_payments(spark, workdir):
     assert got == [(2, 1, 1, "5.00")]
 
 
+def test_many_landed_files_are_listed_in_few_tasks(spark, workdir):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(name, "10000")
+    landed_payloads_bronze(spark, workdir)
+    assert int(spark.conf.get(name)) <= max(32, 4 * spark.sparkContext.defaultParallelism)
+
+
 def test_silver_stream_rows_equal_batch_rows(spark, sf001):
     landed = spark.read.parquet(f"{sf001}/fx_landed.parquet")
     rows = fx.fx_silver_rows(landed.withColumn("ingestion_timestamp", F.current_timestamp()))
