@@ -12,7 +12,7 @@ from ledgerlake.plans.fx_job import run_fx_pipeline
 from ledgerlake.plans.lending_job import LendingLayout, merge_payments, silver_payments
 from ledgerlake.schemas import FX_LANDED_SCHEMA, PAYMENT_DROP_SCHEMA
 from ledgerlake.sources.files import write_csv_drops, write_named_files
-from ledgerlake.streaming.collections import read_totals, run_collections_stream
+from ledgerlake.streaming.collections import collection_changes, read_totals, run_collections_stream
 from ledgerlake.streaming.fx_stream import read_latest_version, run_latest_quote_stream
 from ledgerlake.streaming.ingest import drain_available, json_lines_bronze, landed_payloads_bronze, payment_drops_bronze
 from tests.frames import spark_rows
@@ -144,6 +144,23 @@ def test_collections_stream_moves_resent_payments(spark, workdir):
     assert got == [(2, 1, 1, "5.00")]
 
 
+def test_collection_changes_look_at_the_same_payments_only(spark):
+    schema = ("transaction_id string, loan_reference_id string, source_file string, cents long, currency string, "
+              "customer_location string, payment_channel string, status string, seconds long, day int")
+
+    def delivery(key, file, status, day):
+        return (key, f"loan-{key}", file, 500, "PHP", "Manila", "GCash", status, day * 86400, day)
+
+    earlier = spark.createDataFrame([delivery("A", "f1", "SETTLED", 1), delivery("B", "f1", "SETTLED", 1),
+                                     delivery("C", "f3", "PENDING", 1), delivery("D", "f1", "SETTLED", 1)], schema)
+    arrived = spark.createDataFrame([delivery("A", "f2", "SETTLED", 2), delivery("B", "f2", "FAILED", 1),
+                                     delivery("C", "f2", "SETTLED", 1), delivery("E", "f2", "SETTLED", 3)], schema)
+    changes = collection_changes(arrived, earlier)
+    assert sorted((r.loan_reference_id, r.day, r.payments, r.cents) for r in changes.collect()) == [
+        ("loan-A", 1, -1, -500), ("loan-A", 2, 1, 500), ("loan-B", 1, -1, -500), ("loan-E", 3, 1, 500)]
+    assert [r.cents for r in collection_changes(earlier, earlier).collect()] == []
+
+
 def test_many_landed_files_are_listed_in_few_tasks(spark, workdir):
     name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     spark.conf.set(name, "10000")
