@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from ledgerlake.schemas import FX_LANDED_SCHEMA, PAYMENT_DROP_SCHEMA
 from ledgerlake.sources.files import write_csv_drops, write_named_files
 from ledgerlake.streaming.collections import collection_changes, read_totals, run_collections_stream
 from ledgerlake.streaming.fx_stream import read_latest_version, run_latest_quote_stream
-from ledgerlake.streaming.ingest import drain_available, json_lines_bronze, landed_payloads_bronze, payment_drops_bronze
+from ledgerlake.streaming.ingest import (
+    drain_available, json_lines_bronze, json_payloads_bronze, landed_payloads_bronze, payment_drops_bronze,
+)
 from tests.frames import spark_rows
 
 RESPONSES = "request_id bigint, fetched_at timestamp, status_code int, body string"
@@ -105,6 +108,37 @@ def test_latest_quote_ignores_stale_snapshots(spark, workdir):
     assert php.first_quote_time == dt.datetime(2024, 1, 1, 0, 0, 1)
 
 
+def test_small_payload_files_give_the_rows_of_the_line_reader(spark, workdir):
+    landing = f"{workdir}/landing"
+    _write_landed(spark, [landed_row(0, T0, 56.0), landed_row(0, T0, 57.0), landed_row(1, T0 + DAY, 58.0)], landing)
+    # Deliberately broken and odd lines, made up for the test.
+    (Path(landing) / "odd.json").write_bytes(
+        b'{"base_code": "\xe2\x82\xac", "rates": {"PHP": 1e400, "EUR": 2}}\r\n\n \t\n{"result": \n{"time_last_update_unix": "x", "base_code": "USD"}\n{}')
+    (Path(landing) / "empty.json").write_bytes(b"")
+    rows = []
+    for name, reader in {"lines": json_lines_bronze, "payloads": json_payloads_bronze}.items():
+        drain_available(reader(spark, landing, FX_LANDED_SCHEMA), f"test_read_{name}", f"{workdir}/{name}", f"{workdir}/ckpt-{name}")
+        read = spark.table(f"test_read_{name}")
+        assert read.columns == [*FX_LANDED_SCHEMA.names, "ingestion_timestamp"]
+        rows.append(sorted(str(r) for r in read.drop("ingestion_timestamp").collect()))
+    assert len(rows[0]) == 7 and rows[0] == rows[1]
+
+
+def test_named_files_hold_all_lines_of_their_name(spark, workdir):
+    rows = [(f"d{i % 3}/f{i % 700}", f"{i:06d}") for i in range(21_000)] + [(None, "x"), ("d0/empty", None)]
+    frame = spark.createDataFrame(rows, "name string, line string")
+    told = write_named_files(frame, f"{workdir}/named", F.col("name"), F.col("line"), header="h").collect()
+    want = {}
+    for name, line in rows:
+        if name:
+            want.setdefault(name, []).append(line or "")
+    assert {(r.name, r.lines, r.written) for r in told} == {(n, len(x), True) for n, x in want.items()} and len(told) == len(want)
+    for name, lines in want.items():
+        assert sorted((Path(workdir) / "named" / name).read_text().split("\n")[1:-1]) == sorted(lines)
+    again = write_named_files(frame, f"{workdir}/named", F.col("name"), F.col("line")).collect()
+    assert len(again) == len(want) and not any(r.written or r.lines for r in again)
+
+
 def drop(txn, loan, amount, status, ts, source):
     return (txn, loan, amount, "PHP", "Philippines", "GCash", status, ts, source)
 
