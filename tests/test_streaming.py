@@ -108,6 +108,15 @@ def test_latest_quote_ignores_stale_snapshots(spark, workdir):
     assert php.first_quote_time == dt.datetime(2024, 1, 1, 0, 0, 1)
 
 
+def test_latest_quote_state_has_few_partitions(spark, workdir):
+    landing, ckpt, out = f"{workdir}/landing", f"{workdir}/ckpt", f"{workdir}/latest"
+    _write_landed(spark, [landed_row(0, T0, 56.0)], landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_latest_quote_stream(spark, json_payloads_bronze(spark, landing, FX_LANDED_SCHEMA), out, ckpt)
+    assert 1 <= len([p for p in Path(f"{ckpt}/state/0").iterdir() if p.name.isdigit()]) <= 4 < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_small_payload_files_give_the_rows_of_the_line_reader(spark, workdir):
     landing = f"{workdir}/landing"
     _write_landed(spark, [landed_row(0, T0, 56.0), landed_row(0, T0, 57.0), landed_row(1, T0 + DAY, 58.0)], landing)
