@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.text import borrower_key, phone_digits
 from ledgerlake.operators.components import connected_components
+from ledgerlake.sources.tables import store
 
 MIN_PHONE_DIGITS = 7
 
@@ -27,23 +28,30 @@ def identity_links(loans: DataFrame) -> DataFrame:
 
 
 def connected_loans(loans: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every loan with the least loan id of its connected group.
+    """Label every loan with the least loan id of its connected group."""
+    return loans.select("loan_id").distinct().join(linked_groups(edges), "loan_id", "left").select(
+        "loan_id", F.coalesce("label", "loan_id").alias("label"))
+
 
-    Loans sort before identifiers, so the least node of a group is a loan.
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """The label of each loan that shares an identifier with another.
+
+    Each loan is linked to the least loan of each of its identifiers, which
+    connects the same loans. Identifiers of one loan, most of them, then drop
+    out before the links are followed.
     """
-    marked = edges.select(F.concat(F.lit("0"), "loan_id").alias("loan"), F.concat(F.lit("1"), "node").alias("node"))
-    groups = connected_components(marked, "loan", "node").where(F.col("node").startswith("0")).select(
-        F.substring("node", 2, 1 << 20).alias("loan_id"), F.substring("component", 2, 1 << 20).alias("label"))
-    return loans.select("loan_id").distinct().join(groups, "loan_id", "left").select(
-        "loan_id", F.coalesce("label", "loan_id").alias("label"))
+    edges = store(edges, "identity-links")
+    shared = edges.groupBy("node").agg(F.min("loan_id").alias("least"), F.max("loan_id").alias("_most")).where("least < _most")
+    links = edges.join(shared.drop("_most"), "node").where(F.col("loan_id") > F.col("least"))
+    return connected_components(links, "loan_id", "least").toDF("loan_id", "label")
 
 
 def borrower_identity_clusters(loans: DataFrame) -> DataFrame:
     """Per loan: its identity cluster (least loan id), the cluster size and the distinct borrower keys in it."""
-    labels = connected_loans(loans, identity_links(loans))
-    keyed = labels.join(
-        loans.select("loan_id", borrower_key(F.col("first_name"), F.col("last_name"), F.col("dob")).alias("bk")),
-        "loan_id")
+    loans = store(loans.where("loan_id IS NOT NULL").select(
+        "loan_id", "psn", "email", "phone", borrower_key(F.col("first_name"), F.col("last_name"), F.col("dob")).alias("bk")), "identities")
+    keyed = store(loans.select("loan_id", "bk").join(linked_groups(identity_links(loans)), "loan_id", "left").select(
+        "loan_id", F.coalesce("label", "loan_id").alias("label"), "bk"), "labelled-loans")
     sizes = keyed.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"),
                                        F.count_distinct("bk").alias("borrower_keys"))
     return keyed.join(sizes, "label").select("loan_id", F.col("label").alias("cluster_id"), "cluster_size",

@@ -305,3 +305,10 @@ def test_contact_versions_are_numbered_even_within_one_extract(spark):
     assert [tuple(r) for r in found] == [
         ("a", 1, "a@x.io", "1", "f1", "f2", False), ("a", 2, "b@x.io", "1", "f2", "f2", False),
         ("a", 3, "c@x.io", "1", "f2", None, True)]
+
+
+def test_identifiers_of_a_single_loan_link_nothing(spark):
+    # Made-up identifiers for the test.
+    edges = spark.createDataFrame([("l3", "psn:1"), ("l2", "psn:1"), ("l3", "email:a"), ("l7", "email:a"), ("l4", "psn:9"),
+                                   ("l4", "phone:7"), ("l5", "phone:8"), (None, "psn:9")], "loan_id string, node string")
+    assert {(r.loan_id, r.label) for r in identity.linked_groups(edges).collect()} == {("l2", "l2"), ("l3", "l2"), ("l7", "l2")}
