@@ -245,3 +245,19 @@ def test_groups_of_a_sorted_stream_stay_whole_across_batches():
     batches = [pa.record_batch({"k": pa.array(k, pa.int32())}) for k in ([], [1, 1, 2], [2], [2, 3, 5], [6])]
     assert [t["k"].to_pylist() for t in _groups(iter(batches), "k")] == [[1, 1], [2, 2, 2], [3], [5], [6]]
     assert not list(_groups(iter(batches[:1]), "k"))
+
+
+def test_pipeline_stages_hand_python_a_bounded_number_of_rows(spark):
+    import corpus_pipeline
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    try:
+        docs = spark.createDataFrame([(1, "a", 1)], "doc_id long, text string, n_chars long")
+        corpus_pipeline.line_dedup(spark, docs, "")
+        sizes = spark.range(6000, numPartitions=1).mapInArrow(
+            lambda batches: (b.from_pydict({"id": [len(b)]}) for b in batches), "id long").collect()
+        assert sum(r.id for r in sizes) == 6000 and max(r.id for r in sizes) <= 2500
+    finally:
+        spark.conf.set(name, before)
