@@ -155,6 +155,31 @@ def test_without_late_or_corrected_files_nothing_is_restated(spark, books):
     assert changed.where("balance_change > 0").count() == 0 and changed.count() > 0
 
 
+def test_late_and_corrected_files_are_restated_in_one_pass_over_the_payments(spark, capsys):
+    loan_lines = spark.createDataFrame([
+        ("a", "2025-01-10", "PHP", 100, 12, "e_2025-01-11"),
+        ("b", "2025-11-03", "PHP", 10, 2, "e_2025-11-04"), ("b", "2025-11-03", "EUR", 15, 2, "e_2025-12-20"),  # corrected
+        ("c", "2025-10-05", "PHP", 10, 1, "no date"),
+    ], "loan_id string, day string, currency string, emi int, term_months int, extract_file string").selectExpr(
+        "loan_id", "date(day) AS origination_date", "currency", "CAST(emi AS decimal(18,2)) AS monthly_emi", "term_months", "extract_file")
+    lines = spark.createDataFrame([
+        ("t1", "a", 100, "SETTLED", "2025-02-10", "p_2025-02-11"),
+        ("t2", "a", 100, "SETTLED", "2025-03-10", "p_2025-05-02"),  # late
+        ("t3", "a", 50, "SETTLED", "2025-06-05", "p_2025-06-06"), ("t3", "a", 50, "FAILED", "2025-06-05", "p_2025-07-05"),  # corrected
+    ], "transaction_id string, loan_reference_id string, paid int, status string, day string, source_file string").selectExpr(
+        "transaction_id", "loan_reference_id", "CAST(paid AS decimal(18,2)) AS amount", "'PHP' AS currency", "status",
+        "date(day) AS payment_date", "source_file")
+    restated = restatements.balance_restatements(loan_lines, lines)
+    capsys.readouterr()
+    restated.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(transaction_id") == 1
+    found = {(str(r.month_end), r.loan_id): (r.currency, r.reported_balance, r.restated_balance, r.balance_change) for r in restated.collect()}
+    assert found == {
+        ("2025-03-31", "a"): ("PHP", 1100, 1000, -100), ("2025-04-30", "a"): ("PHP", 1100, 1000, -100),
+        ("2025-06-30", "a"): ("PHP", 950, 1000, 50), ("2025-11-30", "b"): ("EUR", 20, 30, 10),
+        **{(day, "c"): ("PHP", None, 10, 10) for day in ("2025-10-31", "2025-11-30", "2025-12-31")}}
+
+
 # ---------------------------------------------------------------- rates through other bases
 
 def test_only_missing_rates_come_through_another_base(spark, books):
