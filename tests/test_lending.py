@@ -10,7 +10,7 @@ from pyspark.sql import functions as F, types as T
 
 from ledgerlake.functions import monthly_emi, normalize_email, parse_origination_date
 from ledgerlake.operators import identity, ledger, loans, payments
-from ledgerlake.schemas import LOAN_RECORD_SCHEMA
+from ledgerlake.schemas import LOAN_RECORD_SCHEMA, PAYMENT_DROP_SCHEMA
 
 LOANS = ("loan_id string, origination_date date, currency string, customer_location string, "
          "monthly_emi decimal(18,2), term_months int")
@@ -312,3 +312,14 @@ def test_identifiers_of_a_single_loan_link_nothing(spark):
     edges = spark.createDataFrame([("l3", "psn:1"), ("l2", "psn:1"), ("l3", "email:a"), ("l7", "email:a"), ("l4", "psn:9"),
                                    ("l4", "phone:7"), ("l5", "phone:8"), (None, "psn:9")], "loan_id string, node string")
     assert {(r.loan_id, r.label) for r in identity.linked_groups(edges).collect()} == {("l2", "l2"), ("l3", "l2"), ("l7", "l2")}
+
+
+def test_only_failing_lines_have_their_columns_named(spark, capsys):
+    good = ("TXN-1", "loan", "10.00", "PHP", "Philippines", "Stripe", "SETTLED", "2024-01-01 10:00:00", "f.csv")
+    raw = spark.createDataFrame([good, ("TXN-2", None, "ten", *good[3:])], PAYMENT_DROP_SCHEMA)
+    rejects = payments.payment_rejects(raw)
+    capsys.readouterr()
+    rejects.explain()
+    conditions = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
+    assert conditions and not any("array(" in line for line in conditions)
+    assert [(r.transaction_id, r.failed_columns) for r in rejects.collect()] == [("TXN-2", ["loan_reference_id", "amount"])]
