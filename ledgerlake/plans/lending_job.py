@@ -9,19 +9,23 @@ half-written mart, and then runs the declared data tests.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ledgerlake.operators import fx, loans, marts, payments, quality
 from ledgerlake.schemas import LOAN_SILVER_COLUMNS, PAYMENT_SILVER_COLUMNS
 from ledgerlake.session import ensure_utc
 from ledgerlake.sources.catalog import DEFAULT_ENVIRONMENT, ensure_layer, overwrite_table, publish_table
+from ledgerlake.sources.tables import store
 from ledgerlake.streaming.deliveries import DeliveryTable
 from ledgerlake.streaming.ingest import drain_available, loan_extracts_bronze, payment_drops_bronze
 
 GOLD_TABLES = ["fx_gold_daily_rates", "dim_currency", "dim_date", "dim_borrower", "fct_new_loans",
                "fct_collections_daily", "fct_settlements"]
+MARTS_AT_ONCE = 3
 
 
 @dataclass
@@ -186,20 +190,27 @@ def refresh_gold_marts(spark: SparkSession, lookup: DataFrame, layout: LendingLa
     payment_rows.createOrReplaceTempView("stg_payments")
     stg_fx, stg_loans, stg_pay = (spark.table("stg_exchange_rates"), spark.table("stg_loan_collections"),
                                   spark.table("stg_payments"))
-    adjusted = payments.payments_currency_adjusted(stg_pay, stg_fx)
+    # Most marts need daily rates, so the quotes are searched for them once.
+    quotes = store(fx.opening_quotes(stg_fx), "opening-quotes")
+    adjusted = payments.payments_currency_adjusted(stg_pay, quotes)
     builders = {
-        "fx_gold_daily_rates": lambda: fx.fx_gold(stg_fx, ordered=False),
-        "dim_currency": lambda: marts.dim_currency(lookup, stg_fx, stg_loans),
-        "dim_date": lambda: marts.dim_date(stg_loans, stg_pay, stg_fx),
+        "fx_gold_daily_rates": lambda: fx.fx_gold(quotes, ordered=False),
+        "dim_currency": lambda: marts.dim_currency(lookup, quotes, stg_loans),
+        "dim_date": lambda: marts.dim_date(stg_loans, stg_pay, quotes),
         "dim_borrower": lambda: marts.dim_borrower(stg_loans),
-        "fct_new_loans": lambda: marts.fct_new_loans(stg_loans, lookup, stg_fx),
+        "fct_new_loans": lambda: marts.fct_new_loans(stg_loans, lookup, quotes),
         "fct_collections_daily": lambda: marts.fct_collections_daily(adjusted),
         "fct_settlements": lambda: marts.fct_settlements(adjusted),
     }
-    counts = []
-    for name in GOLD_TABLES:
+
+    def build(name: str) -> tuple[str, int]:
         publish_table(spark, builders[name](), f"{gold}.{name}", layout.root)
-        counts.append((name, spark.table(f"{gold}.{name}").count()))
+        return name, spark.table(f"{gold}.{name}").count()
+
+    # No mart reads another one; side by side, one fills the cores that the last tasks of another leave idle.
+    with ThreadPoolExecutor(MARTS_AT_ONCE) as pool:
+        builds = [pool.submit(inheritable_thread_target(spark)(build), name) for name in GOLD_TABLES]
+        counts = [done.result() for done in builds]
     tests = quality.lending_data_tests(stg_loans, stg_pay, spark.table(f"{gold}.fx_gold_daily_rates"), lookup)
     publish_table(spark, tests, f"{gold}.data_tests", layout.root)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

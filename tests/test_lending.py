@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+import math
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F, types as T
 
-from ledgerlake.functions import monthly_emi, normalize_email, parse_origination_date
+from ledgerlake.functions import convert_to_usd, monthly_emi, normalize_email, parse_origination_date
 from ledgerlake.operators import identity, ledger, loans, payments
 from ledgerlake.schemas import LOAN_RECORD_SCHEMA, PAYMENT_DROP_SCHEMA
 
@@ -181,6 +183,28 @@ def test_usd_restatement_uses_latest_earlier_rate(spark):
                    "T3": (None, None)}
 
 
+def test_conversion_is_exact_around_half_a_cent(spark):
+    draw, rows = random.Random(3), []
+    for _ in range(4000):
+        rate = round(10 ** draw.uniform(-3, 5), draw.choice([0, 2, 6]))
+        half = Decimal(draw.randrange(-10**6, 10**6)) / 100 + Decimal("0.005")
+        close = (half * Decimal(str(rate))).quantize(Decimal("0.01"))
+        rows.append((draw.choice([close, Decimal(draw.randrange(-10**12, 10**12)) / 100]), rate))
+    rows += [(Decimal("0.01"), 2.0), (Decimal("-0.01"), 2.0), (Decimal("9999999999999999.99"), 1.0), (Decimal("5.00"), 0.0),
+             (Decimal("5.00"), float("nan")), (Decimal("5.00"), float("inf")), (None, 2.0), (Decimal("5.00"), None)]
+
+    def exact(amount, rate):
+        if amount is None or not rate or not math.isfinite(rate):
+            return None
+        with localcontext(prec=80, rounding=ROUND_HALF_UP):
+            quotient = (amount / Decimal(str(rate))).quantize(Decimal("1e-10"))
+            return quotient.quantize(Decimal("0.01"))
+
+    df = spark.createDataFrame(rows, "amount decimal(18,2), rate double")
+    got = df.select("amount", "rate", convert_to_usd(F.col("amount"), F.col("rate")).alias("usd")).collect()
+    assert [r for r in got if r.usd != exact(r.amount, r.rate)] == []
+
+
 def test_recovered_failures_within_seven_days(spark):
     pays = spark.createDataFrame([
         ("T1", "l1", Decimal("5.00"), "PHP", "FAILED", d("2024-01-01")),

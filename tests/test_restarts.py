@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import loans, payments
+from ledgerlake.operators import fx, loans, payments
 from ledgerlake.plans import fx_job, lending_job
 from ledgerlake.plans.lending_job import LendingLayout
 from ledgerlake.sources.files import write_csv_drops, write_ndjson_extracts
@@ -117,3 +117,22 @@ def test_lending_job_resumes_and_reruns(spark, workdir, small, stop_after):
     for name, want in (("loans", loans.loans_silver(extracts, lookup)), ("payments", payments.payments_silver(drops))):
         assert spark_rows(spark.table(layout.table("silver", name)), want.columns) == spark_rows(want, want.columns)
     assert spark_rows(run(), ["table_name", "row_count"]) == resumed
+
+
+def test_marts_search_the_stored_quotes_only_once(spark, workdir, small, monkeypatch):
+    lookup, layout, read = read_table(spark, small, "currency_lookup"), LendingLayout(workdir, "quotes_once"), {}
+    lending_job.load_silver_batch(spark, read_table(spark, small, "loan_extracts"), read_table(spark, small, "payment_drops"),
+                                  lookup, layout)
+    lending_job.load_fx_silver_batch(spark, read_table(spark, small, "fx_landed"), layout)
+    publish = lending_job.publish_table
+
+    def watched(session, rows, table, root):
+        read[table.split(".")[1]] = any("/exchange_rates/" in name for name in rows.inputFiles())
+        return publish(session, rows, table, root)
+
+    monkeypatch.setattr(lending_job, "publish_table", watched)
+    lending_job.refresh_gold_marts(spark, lookup, layout)
+    assert read == dict.fromkeys([*lending_job.GOLD_TABLES, "data_tests"], False)
+    quotes = spark.table(layout.table("silver", "exchange_rates"))
+    gold = spark.table(layout.table("gold", "fx_gold_daily_rates"))
+    assert spark_rows(gold, gold.columns) == spark_rows(fx.fx_gold(quotes), gold.columns)
